@@ -1,0 +1,35 @@
+"""Joins of fact tables to dimension tables.
+
+A dimension is broadcast only after its size is checked: counting at most
+``max_rows + 1`` of its rows stops as soon as the bound is passed.  Beyond the
+bound the join is left to Spark's planner, which shuffles both sides on the
+key; adaptive execution then splits skewed key partitions of the fact side
+(a single hot key, such as one plane flying a tenth of all flights).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` when its size is proven small."""
+    if fits_broadcast(dim, max_broadcast_rows):
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
