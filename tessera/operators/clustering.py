@@ -8,6 +8,7 @@ minimum are computed on the JVM for every row, with no join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -16,10 +17,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int = 100) -> KMeansModel:
-    """Fit k-means (k-means|| initialisation) on the numeric columns ``cols``."""
-    vec = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(points)
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features").fit(vec.select("__features"))
+def fit_kmeans(
+    points: DataFrame,
+    cols: Sequence[str],
+    k: int,
+    seed: int,
+    max_iter: int = 100,
+    restarts: int = 10,
+    parallelism: int = 4,
+) -> KMeansModel:
+    """Fit k-means on the numeric columns ``cols``; the best of ``restarts`` seeded fits.
+
+    Lloyd's iterations from a k-means|| start converge to a local optimum that
+    depends on the start.  The fits use seeds ``seed, seed + 1, ...`` and the one
+    with the least training cost is kept (ties to the lower seed), so the
+    result is fixed by ``seed``.  Fits are submitted from a small thread pool
+    and share the executors; the caller should cache ``points``.
+    """
+    vec = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(points).select("__features")
+
+    def fit(s: int) -> KMeansModel:
+        return KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="__features").fit(vec)
+
+    seeds = [seed + r for r in range(max(1, restarts))]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(seeds)))) as pool:
+        models = list(pool.map(fit, seeds))
+    costs = [m.summary.trainingCost for m in models]
+    return models[min(range(len(models)), key=lambda i: (costs[i], i))]
 
 
 def centres_of(model: KMeansModel) -> list[tuple[float, ...]]:
