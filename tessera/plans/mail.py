@@ -13,7 +13,7 @@ from tessera.functions.text import words
 from tessera.operators.aggregates import top_k_per_group
 from tessera.operators.models import predicted_one
 from tessera.operators.sampling import random_split
-from tessera.session import cached
+from tessera.session import cached, spread
 from tessera.sources.tables import read_table
 
 SPAM, NOT_SPAM = "spam", "non_spam"
@@ -70,6 +70,7 @@ def spam_classifier(spark: SparkSession, root: str, seed: int = 11, slots: int =
     """Hash words, split 80/20, fit logistic regression (no intercept, no penalty), report test accuracy."""
     m = mail_load(spark, root).filter(F.col("label").isNotNull()).select("label", words("line").alias("words"))
     feats = HashingTF(numFeatures=slots, inputCol="words", outputCol="features").transform(m).select("label", "features")
+    feats = spread(feats)
     with cached(feats):
         train, test = random_split(feats, [0.8, 0.2], seed)
         with cached(train):

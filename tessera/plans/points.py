@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.parsing import field, long_from_text
 from tessera.operators.clustering import centres_frame, centres_of, fit_kmeans, nearest_centre
-from tessera.session import cached, run_folder
+from tessera.session import cached, run_folder, spread
 from tessera.sources.tables import read_table
 
 FIELD_BLANKS = " \r\n"
@@ -18,6 +18,8 @@ SEED = 1
 MAX_ITER = 100
 BEST_K = 15
 SWEEP = [13, 14, 15, 16]
+# k-means restarts fitted at once.
+RESTART_FITS = 4
 
 
 @dataclass
@@ -62,7 +64,7 @@ def wssse(points: DataFrame, centres) -> float:
 
 def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None) -> DataFrame:
     """Within-cluster sum of squared errors of a k-means fit for each k."""
-    pts = parsed_points(spark, root).valid
+    pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
     rows = []
     with cached(pts):
         for k in ks or SWEEP:
@@ -78,7 +80,7 @@ def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list
 
 def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:
     """The k centres with the number of points nearest to each."""
-    pts = parsed_points(spark, root).valid
+    pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
     with cached(pts):
         centres = fitted_centres(spark, pts, k)
     sizes = _assign(pts, centres).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
@@ -89,7 +91,7 @@ def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame
 
 def cluster_assignments(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:
     """Every point with its nearest centre of the k-means fit and the squared distance."""
-    pts = parsed_points(spark, root).valid
+    pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
     with cached(pts):
         centres = fitted_centres(spark, pts, k)
     return _assign(pts, centres)

@@ -18,7 +18,7 @@ from tessera.operators.aggregates import latest_per_key, sorted_value_lists, top
 from tessera.operators.metrics import mean_squared_error
 from tessera.operators.recommend import fit_als
 from tessera.operators.sampling import random_split
-from tessera.session import cached, run_folder
+from tessera.session import cached, run_folder, spread
 from tessera.sources.tables import read_table
 
 FIELD_BLANKS = " \t\r\n"
@@ -118,6 +118,7 @@ def recommender_eval(spark: SparkSession, root: str, seed: int = 7, rank: int =
     """
     r = valid_ratings(spark, root).select(
         F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "rating")
+    r = spread(r)
     with cached(r):
         train, test = random_split(r, [0.8, 0.2], seed)
         with cached(train):

@@ -56,3 +56,20 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         yield df
     finally:
         df.unpersist()
+
+
+def spread(df: DataFrame, concurrent_fits: int = 1) -> DataFrame:
+    """``df`` over enough partitions to keep the cores busy while it is fitted.
+
+    Iterative model fitting reads its cached input many times.  When
+    ``concurrent_fits`` fits run at once, each needs only its share of the
+    cores, so the target is ``cores // concurrent_fits`` partitions (at least
+    one).  An input below the target (one large file split, say) is dealt out
+    round-robin once before caching; wider inputs are left as they are, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(1, cores // max(1, concurrent_fits))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
