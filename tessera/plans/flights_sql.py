@@ -74,6 +74,15 @@ JOIN (SELECT tailnum, {_int('year')} AS plane_year FROM planes) AS p ON f.tailnu
 WHERE f.arr_delay IS NOT NULL AND f.dep_delay IS NOT NULL AND f.air_time IS NOT NULL
   AND p.plane_year IS NOT NULL"""
 
+LATE_ARRIVAL_SHAPE = f"""
+WITH j AS (
+  SELECT f.*, p.plane_year FROM ({TYPED_FLIGHTS}) AS f
+  LEFT JOIN (SELECT tailnum, {_int('year')} AS plane_year FROM planes) AS p ON f.tailnum = p.tailnum)
+SELECT 'joined' AS stage, COUNT(*) AS n_rows, 15 AS n_columns FROM j
+UNION ALL
+SELECT 'complete', COUNT(*) FILTER (WHERE arr_delay IS NOT NULL AND dep_delay IS NOT NULL
+                                    AND air_time IS NOT NULL AND plane_year IS NOT NULL), 15 FROM j"""
+
 LATE_ARRIVAL_SUMMARY = f"""
 SELECT carrier, COUNT(*) AS n_flights, CAST(SUM(label) AS BIGINT) AS n_late, AVG(plane_age) AS avg_plane_age
 FROM ({LATE_ARRIVAL_TABLE}) AS t GROUP BY carrier"""

@@ -24,6 +24,7 @@ CASES = [
     (flights.flights_compact_files, flights_sql.FLIGHTS_COMPACT_FILES),
     (late_arrival.late_arrival_table, flights_sql.LATE_ARRIVAL_TABLE),
     (late_arrival.late_arrival_summary, flights_sql.LATE_ARRIVAL_SUMMARY),
+    (late_arrival.late_arrival_shape_report, flights_sql.LATE_ARRIVAL_SHAPE),
     (late_arrival.late_arrival_features, flights_sql.LATE_ARRIVAL_FEATURES),
     (late_arrival.carrier_month_late_rates, flights_sql.CARRIER_MONTH_LATE_RATES),
     (late_arrival.plane_age_delay_profile, flights_sql.PLANE_AGE_DELAY_PROFILE),
