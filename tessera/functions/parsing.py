@@ -52,6 +52,10 @@ def trim_chars(c: str | Column, chars: str) -> Column:
     return F.btrim(_col(c), F.lit(chars))
 
 
-def field(parts: Column, i: int, chars: str) -> Column:
-    """Zero-based field ``i`` of a split line, trimmed of ``chars``; NULL past the end."""
-    return trim_chars(F.get(parts, i), chars)
+def trimmed_fields(c: str | Column, sep: str, chars: str) -> Column:
+    """The fields of a line split at every ``sep`` (a regular expression), each trimmed of ``chars``.
+
+    Splitting and trimming once into an array lets every later field access
+    reuse it instead of re-splitting the line.
+    """
+    return F.transform(F.split(_col(c), sep, -1), lambda x: F.btrim(x, F.lit(chars)))

@@ -17,33 +17,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fit_kmeans(
+def fit_kmeans_each(
     points: DataFrame,
     cols: Sequence[str],
-    k: int,
+    ks: Sequence[int],
     seed: int,
     max_iter: int = 100,
     restarts: int = 10,
-    parallelism: int = 4,
-) -> KMeansModel:
-    """Fit k-means on the numeric columns ``cols``; the best of ``restarts`` seeded fits.
+    parallelism: int = 8,
+) -> dict[int, KMeansModel]:
+    """For each k in ``ks``, fit k-means on the numeric columns ``cols``; the best of ``restarts`` fits.
 
     Lloyd's iterations from a k-means|| start converge to a local optimum that
-    depends on the start.  The fits use seeds ``seed, seed + 1, ...`` and the one
-    with the least training cost is kept (ties to the lower seed), so the
-    result is fixed by ``seed``.  Fits are submitted from a small thread pool
-    and share the executors; the caller should cache ``points``.
+    depends on the start.  Each k is fitted with seeds ``seed, seed + 1, ...``
+    and the fit with the least training cost is kept (ties to the lower seed),
+    so the result is fixed by ``seed``.  All fits are independent Spark jobs,
+    submitted from one thread pool so they share the executors; the caller
+    should cache ``points``.
     """
     vec = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(points).select("__features")
 
-    def fit(s: int) -> KMeansModel:
+    def fit(task: tuple[int, int]) -> KMeansModel:
+        k, s = task
         return KMeans(k=k, seed=s, maxIter=max_iter, featuresCol="__features").fit(vec)
 
-    seeds = [seed + r for r in range(max(1, restarts))]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(seeds)))) as pool:
-        models = list(pool.map(fit, seeds))
-    costs = [m.summary.trainingCost for m in models]
-    return models[min(range(len(models)), key=lambda i: (costs[i], i))]
+    tasks = [(k, seed + r) for k in ks for r in range(max(1, restarts))]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        models = list(pool.map(fit, tasks))
+    best: dict[int, tuple[float, int, KMeansModel]] = {}
+    for (k, s), m in zip(tasks, models):
+        cand = (m.summary.trainingCost, s, m)
+        if k not in best or cand[:2] < best[k][:2]:
+            best[k] = cand
+    return {k: v[2] for k, v in best.items()}
+
+
+def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int = 100,
+               restarts: int = 10, parallelism: int = 8) -> KMeansModel:
+    """k-means for one k; see ``fit_kmeans_each``."""
+    return fit_kmeans_each(points, cols, [k], seed, max_iter, restarts, parallelism)[k]
 
 
 def centres_of(model: KMeansModel) -> list[tuple[float, ...]]:

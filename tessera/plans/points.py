@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.parsing import field, long_from_text
-from tessera.operators.clustering import centres_frame, centres_of, fit_kmeans, nearest_centre
+from tessera.functions.parsing import long_from_text, trimmed_fields
+from tessera.operators.clustering import centres_frame, centres_of, fit_kmeans, fit_kmeans_each, nearest_centre
 from tessera.session import cached, run_folder, spread
 from tessera.sources.tables import read_table
 
@@ -19,7 +19,7 @@ MAX_ITER = 100
 BEST_K = 15
 SWEEP = [13, 14, 15, 16]
 # k-means restarts fitted at once.
-RESTART_FITS = 4
+RESTART_FITS = 8
 
 
 @dataclass
@@ -30,11 +30,12 @@ class ParsedPoints:
 
 def parse_point_lines(lines: DataFrame, line_col: str = "line") -> ParsedPoints:
     """Lines with at least two tab-separated integer fields become (col1, col2)."""
-    parts = F.split(F.col(line_col), "\t", -1)
-    parsed = lines.select(
-        F.col(line_col).alias("line"), F.size(parts).alias("__n"),
-        long_from_text(field(parts, 0, FIELD_BLANKS)).alias("col1"),
-        long_from_text(field(parts, 1, FIELD_BLANKS)).alias("col2"),
+    fields = lines.select(F.col(line_col).alias("line"),
+                          trimmed_fields(F.col(line_col), "\t", FIELD_BLANKS).alias("__f"))
+    parsed = fields.select(
+        "line", F.size("__f").alias("__n"),
+        long_from_text(F.get("__f", 0)).alias("col1"),
+        long_from_text(F.get("__f", 1)).alias("col2"),
     )
     ok = F.coalesce((F.col("__n") >= 2) & F.col("col1").isNotNull() & F.col("col2").isNotNull(), F.lit(False))
     return ParsedPoints(valid=parsed.filter(ok).select("col1", "col2"), quarantine=parsed.filter(~ok).select("line"))
@@ -65,17 +66,15 @@ def wssse(points: DataFrame, centres) -> float:
 def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None) -> DataFrame:
     """Within-cluster sum of squared errors of a k-means fit for each k."""
     pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
-    rows = []
     with cached(pts):
-        for k in ks or SWEEP:
-            model = fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER)
-            rows.append((k, wssse(pts, centres_of(model))))
+        models = fit_kmeans_each(pts, ["col1", "col2"], ks or SWEEP, SEED, MAX_ITER, parallelism=RESTART_FITS)
+        rows = [(k, wssse(pts, centres_of(m))) for k, m in sorted(models.items())]
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("wssse", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
 
 def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list[tuple[float, ...]]:
-    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER))
+    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER, parallelism=RESTART_FITS))
 
 
 def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:

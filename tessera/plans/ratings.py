@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.parsing import field, finite_double_from_text, long_from_text
+from tessera.functions.parsing import finite_double_from_text, long_from_text, trimmed_fields
 from tessera.operators.aggregates import latest_per_key, sorted_value_lists, top_k
 from tessera.operators.metrics import mean_squared_error
 from tessera.operators.recommend import fit_als
@@ -42,14 +42,15 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> ParsedRating
     fourth field as an integer when it is one (else NULL).  Other lines go to
     the quarantine with their raw text.
     """
-    parts = F.split(F.col(line_col), ",", -1)
-    parsed = lines.select(
-        F.col(line_col).alias("line"),
-        F.size(parts).alias("__n"),
-        long_from_text(field(parts, 0, FIELD_BLANKS)).alias("user"),
-        long_from_text(field(parts, 1, FIELD_BLANKS)).alias("item"),
-        finite_double_from_text(field(parts, 2, FIELD_BLANKS)).alias("rating"),
-        long_from_text(field(parts, 3, FIELD_BLANKS)).alias("ts"),
+    fields = lines.select(F.col(line_col).alias("line"),
+                          trimmed_fields(F.col(line_col), ",", FIELD_BLANKS).alias("__f"))
+    parsed = fields.select(
+        "line",
+        F.size("__f").alias("__n"),
+        long_from_text(F.get("__f", 0)).alias("user"),
+        long_from_text(F.get("__f", 1)).alias("item"),
+        finite_double_from_text(F.get("__f", 2)).alias("rating"),
+        long_from_text(F.get("__f", 3)).alias("ts"),
     )
     ok = (F.col("__n") >= 3) & F.col("user").isNotNull() & F.col("item").isNotNull() & F.col("rating").isNotNull()
     ok = F.coalesce(ok, F.lit(False))
