@@ -89,3 +89,14 @@ def test_compare_classifiers_reports_agree_with_counts(spark, sf001):
         assert r.auc >= 0.70
         assert abs(r.accuracy - (r.tn + r.tp) / n_test) < 1e-12
         assert abs(r.weighted_recall - r.accuracy) < 1e-12
+
+
+def test_tree_fits_when_a_category_outnumbers_the_bins(spark, sf001):
+    # Origin codes widened with the day of month, made up for the test to exceed 32 categories.
+    p = departures.prepared(spark, sf001)
+    wide = p.withColumn("org", F.concat("org", F.col("dom").cast("string")))
+    assert wide.select("org").distinct().count() > 32
+    train, test = departures.split(wide)
+    fitted = departures.FittedDelayModel("decision_tree", train, test, folds=2)
+    assert fitted.clf.getMaxBins() > 32
+    assert 0.5 < fitted.test_auc <= 1.0
