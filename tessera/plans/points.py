@@ -19,7 +19,7 @@ MAX_ITER = 100
 BEST_K = 15
 SWEEP = [13, 14, 15, 16]
 # k-means restarts fitted at once.
-RESTART_FITS = 8
+RESTART_FITS = 16
 
 
 @dataclass
