@@ -19,8 +19,3 @@ def hashed_counts(df: DataFrame, terms_col: str, out_col: str, slots: int) -> Da
     tf = HashingTF(numFeatures=slots, inputCol=terms_col, outputCol=out_col + "__vec")
     out = tf.transform(df)
     return out.withColumn(out_col, vector_to_array(out_col + "__vec")).drop(out_col + "__vec")
-
-
-def hashing_stage(terms_col: str, out_col: str, slots: int) -> HashingTF:
-    """The same hashing as a pipeline stage producing a vector column."""
-    return HashingTF(numFeatures=slots, inputCol=terms_col, outputCol=out_col)

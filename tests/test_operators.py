@@ -10,7 +10,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import latest_per_key, sorted_value_lists, top_k, top_k_per_group
-from tessera.operators.cleaning import drop_sparse_rows, exclude_values, first_per_key, sigma_filter
+from tessera.operators.cleaning import (drop_sparse_rows, exclude_values, first_per_key, require_present,
+                                        sigma_filter)
 from tessera.operators.metrics import area_under_roc, confusion_report
 from tessera.operators.profiling import describe_columns, linear_fit, log10_histogram, schema_profile
 from tessera.operators.sampling import random_split
@@ -155,3 +156,16 @@ def test_random_split_is_disjoint_and_complete(spark):
     ids_a = {r.id for r in a.collect()}
     ids_b = {r.id for r in b.collect()}
     assert not ids_a & ids_b and len(ids_a | ids_b) == 2000
+
+
+def test_require_present_keeps_nan(spark):
+    df = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (None, "c"), (2.0, None)], "x double, y string")
+    assert sorted(r.y for r in require_present(df, ["x", "y"]).collect()) == ["a", "b"]
+
+
+def test_label_and_union_concatenates_both_corpora(spark):
+    from tessera.plans.mail import label_and_union
+    spam = spark.createDataFrame([("win now",), ("win now",)], "line string")
+    ham = spark.createDataFrame([("see you",)], "line string")
+    rows = sorted((r.label, r.line) for r in label_and_union(spam, ham).collect())
+    assert rows == [(0.0, "see you"), (1.0, "win now"), (1.0, "win now")]
