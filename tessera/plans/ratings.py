@@ -110,6 +110,15 @@ def most_rated_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ranked.select("rank", "item", "n_ratings", "mean_rating")
 
 
+def rating_split(spark: SparkSession, root: str, seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid ratings with int ids, and their seeded 80/20 train and test parts."""
+    r = valid_ratings(spark, root).select(
+        F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "rating")
+    r = spread(r)
+    train, test = random_split(r, [0.8, 0.2], seed)
+    return r, train, test
+
+
 def recommender_eval(spark: SparkSession, root: str, seed: int = 7, rank: int = 10,
                      iterations: int = 10, reg: float = 0.01) -> DataFrame:
     """Split ratings 80/20, fit ALS on train, report the MSE of held-out ratings it can score.
@@ -117,11 +126,8 @@ def recommender_eval(spark: SparkSession, root: str, seed: int = 7, rank: int =
     Test rows whose user or item never occurs in train are not scored and are
     counted out; every scored test row is compared with its own prediction.
     """
-    r = valid_ratings(spark, root).select(
-        F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "rating")
-    r = spread(r)
+    r, train, test = rating_split(spark, root, seed)
     with cached(r):
-        train, test = random_split(r, [0.8, 0.2], seed)
         with cached(train):
             model = fit_als(train, "user", "item", "rating", rank=rank, max_iter=iterations, reg=reg, seed=seed)
             scored = model.transform(test).filter(~F.isnan("prediction"))

@@ -40,7 +40,10 @@ def test_recommender_eval(spark, sf001):
     assert abs(r.n_test / (r.n_train + r.n_test) - 0.2) <= 0.02
     assert r.n_scored >= 0.9 * r.n_test
     assert r.mse == r.mse
-    assert r.mse < 1.0
+    _, train, test = ratings.rating_split(spark, sf001)
+    known = test.join(train.select("user").distinct(), "user").join(train.select("item").distinct(), "item")
+    assert known.count() == r.n_scored
+    assert r.mse < known.agg(F.var_pop("rating")).first()[0]
 
 
 def test_kmeans_jobs(spark, sf001):
