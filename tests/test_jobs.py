@@ -113,3 +113,14 @@ def test_mail_term_hashing_counts_words(spark, odd):
     bad = df.filter(F.abs(F.aggregate("tf", F.lit(0.0), lambda a, x: a + x) - F.col("n_words")) > 0)
     assert bad.count() == 0
     assert df.filter(F.size("tf") != 200).count() == 0
+
+
+def test_csv_round_trip_keeps_every_token(spark):
+    # Made-up rows for the test: empty text, NULL, an NA token, a literal \N, blanks, quotes, commas, CR, LF.
+    rows = [("", 1), (None, 2), ("NA", 3), ("\\N", 4), ("  pad  ", 5), ('say "hi"', 6), ("a,b", 7),
+            ("x\r", 8), ("two\nlines", 9)]
+    df = spark.createDataFrame(rows, "s string, i int")
+    path = checkpoint_root(spark) + "/test_csv_tokens"
+    files.write_gzip_csv(df, path, 2)
+    back = files.read_csv(spark, path + "/*.csv.gz", df.schema)
+    assert rows_equal_multiset(back, df)
