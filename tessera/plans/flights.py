@@ -43,7 +43,7 @@ def typed_flights(spark: SparkSession, root: str) -> DataFrame:
 def flights_typed_load(spark: SparkSession, root: str) -> DataFrame:
     """Read raw flights with the declared schema, type them, store the typed table, read it back."""
     path = run_folder(spark, "flights_typed") + "/flights_typed"
-    typed_flights(spark, root).write.mode("overwrite").parquet(path)
+    typed_flights(spark, root).write.parquet(path)
     return files.read_parquet(spark, path, TYPED_FLIGHTS_SCHEMA)
 
 

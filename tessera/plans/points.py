@@ -48,7 +48,7 @@ def parsed_points(spark: SparkSession, root: str) -> ParsedPoints:
 def points_parse(spark: SparkSession, root: str) -> DataFrame:
     """Valid points; unreadable lines are stored aside with their raw text."""
     p = parsed_points(spark, root)
-    p.quarantine.write.mode("overwrite").parquet(run_folder(spark, "points_quarantine") + "/lines")
+    p.quarantine.write.parquet(run_folder(spark, "points_quarantine") + "/lines")
     return p.valid
 
 

@@ -66,8 +66,8 @@ def ratings_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parse rating lines, store the parsed ratings and the quarantined lines, return the ratings."""
     out = run_folder(spark, "ratings_parse")
     p = parsed_ratings(spark, root)
-    p.quarantine.write.mode("overwrite").parquet(out + "/quarantine")
-    p.valid.write.mode("overwrite").parquet(out + "/ratings")
+    p.quarantine.write.parquet(out + "/quarantine")
+    p.valid.write.parquet(out + "/ratings")
     return spark.read.schema(RATINGS_SCHEMA).parquet(out + "/ratings")
 
 

@@ -26,5 +26,5 @@ def split_readable(messages: DataFrame) -> LoadedMessages:
 def sms_load(spark: SparkSession, root: str) -> DataFrame:
     """Messages with the declared (id, text, label) schema; unreadable rows are stored aside."""
     loaded = split_readable(read_table(spark, root, "sms").select(*SMS_SCHEMA.names))
-    loaded.quarantine.write.mode("overwrite").parquet(run_folder(spark, "sms_quarantine") + "/rows")
+    loaded.quarantine.write.parquet(run_folder(spark, "sms_quarantine") + "/rows")
     return loaded.valid

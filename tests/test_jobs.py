@@ -8,6 +8,7 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import flights, late_arrival, listings, mail, points, ratings, sms, voters
@@ -25,18 +26,21 @@ def test_typed_flights_null_exactly_where_text_is_not_integer(spark, odd):
         assert typed.filter(F.col(c).isNull()).count() == bad
 
 
-def test_parquet_folder_partitions_and_rerun_overwrites(spark, sf001):
+def test_parquet_folder_partitions_and_reruns_use_fresh_folders(spark, sf001):
     path = checkpoint_root(spark) + "/test_partitioned"
     typed = flights.typed_flights(spark, sf001)
-    files.write_partitioned_parquet(typed, path, ["year", "month"])
     files.write_partitioned_parquet(typed, path, ["year", "month"], files_per_partition=2)
-    back = flights.flights_parquet_folder(spark, sf001)
-    assert back.count() == typed.count()
-    again = spark.read.parquet(path)
-    assert again.count() == typed.count()
-    for f in glob.glob(path.replace("file:", "") + "/year=*/month=*/*.parquet")[:20]:
-        assert "year=" in f and "month=" in f
-    assert rows_equal_multiset(back, typed)
+    with pytest.raises(Exception):
+        files.write_partitioned_parquet(typed, path, ["year", "month"])
+    parts = glob.glob(path.replace("file:", "") + "/year=*/month=*/*.parquet")
+    assert parts and all("/year=" in f and "/month=" in f for f in parts)
+    for f in parts[:10]:
+        t = pq.read_table(f)
+        assert t.num_rows > 0
+    first = flights.flights_parquet_folder(spark, sf001)
+    second = flights.flights_parquet_folder(spark, sf001)
+    assert first.inputFiles()[0].rsplit("/flights/", 1)[0] != second.inputFiles()[0].rsplit("/flights/", 1)[0]
+    assert rows_equal_multiset(first, typed) and rows_equal_multiset(second, typed)
 
 
 def test_compact_files_are_exact_in_number_and_even(spark, sf001):
