@@ -38,7 +38,8 @@ def test_finite_double_from_text(spark):
 
 
 def test_name_parts_keep_empty_tokens(spark):
-    # One row per awkward name shape: doubled and trailing blanks, a tab, one token, empty, accents.
+    # Made-up names for the test, one per awkward shape: doubled and trailing blanks, a tab,
+    # one token, empty, accents, a vertical tab.
     names = ["Ann  Lee ", "Jo\tAnn Smith", "Cher", "", "Zoë Ñúñez", "a\u000bb"]
     df = _one_col(spark, names)
     t = split_every_space("x")
@@ -55,6 +56,7 @@ def test_name_parts_keep_empty_tokens(spark):
 
 
 def test_words_split_on_ascii_blanks_only(spark):
+    # Made-up mail lines for the test.
     df = _one_col(spark, ["  FREE money\r\n", "a\tb\u000bc\fd", "", "   ", "x y"])
     got = [r.w for r in df.select(words("x").alias("w")).collect()]
     assert got == [["FREE", "money"], ["a", "b", "c", "d"], [], [], ["x y"]]
@@ -92,6 +94,7 @@ def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
 
 
 def test_hashed_counts_use_murmur3_slots(spark):
+    # Made-up mail lines for the test, including accented letters and an emoji.
     lines = ["free money free", "héllo wörld 🙂", "", "ab abc abcd abcde"]
     df = spark.createDataFrame([(s,) for s in lines], "line string").select("line", words("line").alias("w"))
     out = hashed_counts(df, "w", "tf", 200).collect()

@@ -165,6 +165,7 @@ def test_require_present_keeps_nan(spark):
 
 def test_label_and_union_concatenates_both_corpora(spark):
     from tessera.plans.mail import label_and_union
+    # Made-up messages for the test.
     spam = spark.createDataFrame([("win now",), ("win now",)], "line string")
     ham = spark.createDataFrame([("see you",)], "line string")
     rows = sorted((r.label, r.line) for r in label_and_union(spam, ham).collect())
