@@ -170,3 +170,34 @@ def test_label_and_union_concatenates_both_corpora(spark):
     ham = spark.createDataFrame([("see you",)], "line string")
     rows = sorted((r.label, r.line) for r in label_and_union(spam, ham).collect())
     assert rows == [(0.0, "see you"), (1.0, "win now"), (1.0, "win now")]
+
+
+def test_cross_validate_scores_every_candidate_and_refits_the_best(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.tuning import ParamGridBuilder
+    from tessera.operators.models import cross_validate
+    rng = random.Random(1)
+    rows = []
+    for _ in range(600):
+        x = rng.gauss(0, 1)
+        rows.append((x, rng.gauss(0, 1), float(x + rng.gauss(0, 0.7) > 0)))
+    df = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, z double, label double")).select("features", "label").cache()
+    lr = LogisticRegression()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 10.0]).build()
+    cv = cross_validate(lr, df, grid, folds=3, seed=5)
+    assert len(cv.mean_scores) == 2 and all(0.5 < s <= 1.0 for s in cv.mean_scores)
+    assert cv.best_index == max(range(2), key=lambda i: (cv.mean_scores[i], -i))
+    assert cv.model.getRegParam() == grid[cv.best_index][lr.regParam]
+    single = cross_validate(lr, df, [], folds=3, seed=5)
+    assert len(single.mean_scores) == 1 and single.best_index == 0
+    df.unpersist()
+
+
+def test_dedup_is_idempotent(spark):
+    rows = [("a", None), ("a", None), ("b", "x"), ("b", "x "), (None, None), (None, None)]
+    df = spark.createDataFrame(rows, "k string, v string")
+    once = df.dropDuplicates()
+    assert once.count() == 4
+    assert once.exceptAll(once.dropDuplicates()).isEmpty() and once.dropDuplicates().count() == 4
