@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.names import column
+
 
 def sorted_value_lists(df: DataFrame, key: str, value: str, list_col: str, count_col: str) -> DataFrame:
     """One row per ``key`` with every ``value`` of the key, duplicates kept, ascending.
@@ -20,13 +22,13 @@ def sorted_value_lists(df: DataFrame, key: str, value: str, list_col: str, count
     final grouping; the long list is expanded from (value, count) pairs after
     the shuffle.  The output row of a key still holds its whole list.
     """
-    pairs = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("__n"))
-    grouped = pairs.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("__n").alias("n")))).alias("__vc"),
+    pairs = df.groupBy(column(key), column(value)).agg(F.count(F.lit(1)).alias("__n"))
+    grouped = pairs.groupBy(column(key)).agg(
+        F.sort_array(F.collect_list(F.struct(column(value).alias("v"), F.col("__n").alias("n")))).alias("__vc"),
         F.sum("__n").alias(count_col),
     )
     expanded = F.flatten(F.transform("__vc", lambda s: F.array_repeat(s["v"], s["n"].cast("int"))))
-    return grouped.select(key, expanded.alias(list_col), count_col)
+    return grouped.select(column(key), expanded.alias(list_col), column(count_col))
 
 
 def latest_per_key(
@@ -41,14 +43,14 @@ def latest_per_key(
     Uses ``max`` over a struct of the ordering followed by the values, which is
     a partial aggregate; rows equal on the whole struct are interchangeable.
     """
-    best = F.max(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(v) for v in values]))
+    best = F.max(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *[column(v) for v in values]))
     aggs = [best.alias("__best")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("__best")[v].alias(v) for v in values]
+    out = df.groupBy(*[column(k) for k in keys]).agg(*aggs)
+    cols = [column(k) for k in keys] + [F.col("__best")[v].alias(v) for v in values]
     if count_col:
-        cols.append(F.col(count_col))
+        cols.append(column(count_col))
     return out.select(*cols)
 
 
@@ -71,8 +73,8 @@ def top_k_per_group(
     The rank filter lets Spark insert a partial per-group limit before the
     shuffle, so each task sends at most ``k`` rows per group.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
+    w = Window.partitionBy(*[column(g) for g in group]).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(column(rank_col) <= k)
 
 
 def share(numerator: Column, denominator: Column) -> Column:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.names import column
+
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: count of non-NULL values, mean, sample deviation, min and max (doubles).
@@ -19,9 +21,9 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = column(c).cast("double")
         aggs += [
-            F.count(F.col(c)).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
+            F.count(column(c)).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
         ]
     one = df.agg(*aggs)
@@ -35,14 +37,14 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def skewness_of(df: DataFrame, col: str) -> DataFrame:
     """Population skewness of the non-NULL values of ``col`` and how many there are."""
-    return df.agg(F.count(F.col(col)).alias("n"), F.skewness(F.col(col).cast("double")).alias("skewness"))
+    return df.agg(F.count(column(col)).alias("n"), F.skewness(column(col).cast("double")).alias("skewness"))
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Per column, in table order: 1-based position, name, type, row count, non-NULL count."""
     fields = df.schema.fields
     one = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count(F.col(f"`{f.name}`")).alias(f"__nn{i}") for i, f in enumerate(fields)])
+                 *[F.count(column(f.name)).alias(f"__nn{i}") for i, f in enumerate(fields)])
     rows = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
                  F.lit(f.dataType.simpleString()).alias("data_type"),
@@ -62,7 +64,7 @@ def log10_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     if bins < 1:
         raise ValueError("bins must be at least 1")
     spark = df.sparkSession
-    v = df.filter(F.col(col) > 0).select(F.log10(F.col(col).cast("double")).alias("v"))
+    v = df.filter(column(col) > 0).select(F.log10(column(col).cast("double")).alias("v"))
     rng = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     lo = rng.select("lo").scalar()
     hi = rng.select("hi").scalar()
@@ -82,8 +84,8 @@ def log10_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` over rows with both present: n, slope, intercept, r2."""
-    both = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    both = df.filter(column(x).isNotNull() & column(y).isNotNull())
+    xd, yd = column(x).cast("double"), column(y).cast("double")
     return both.agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(yd, xd).alias("slope"),

@@ -201,3 +201,14 @@ def test_dedup_is_idempotent(spark):
     once = df.dropDuplicates()
     assert once.count() == 4
     assert once.exceptAll(once.dropDuplicates()).isEmpty() and once.dropDuplicates().count() == 4
+
+
+def test_operators_take_dotted_column_names(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "a", 3.0), (3, None, 3.0)], "`No.` int, `m.x` string, `v.y` double")
+    assert exclude_values(df, "m.x", ["a"]).count() == 1
+    assert sorted(r["No."] for r in first_per_key(df, ["m.x"], "No.").collect()) == [1, 3]
+    assert {r.column_name: r["count"] for r in describe_columns(df, ["No.", "v.y"]).collect()} == {"No.": 3, "v.y": 3}
+    lists = {r[0]: (list(r[1]), r[2]) for r in sorted_value_lists(df, "m.x", "v.y", "vs", "n").collect()}
+    assert lists["a"] == ([2.0, 3.0], 2)
+    latest = latest_per_key(df, ["m.x"], [F.col("`No.`")], ["v.y"], "n").collect()
+    assert sorted((r[0] or "", r[1], r[2]) for r in latest) == [("", 3.0, 1), ("a", 3.0, 2)]
