@@ -56,3 +56,33 @@ def test_splitting_matches_python(spark, values):
     for r in rows:
         assert list(r.w) == [w for w in re.split(BLANK + "+", r.s) if w], r.s
         assert list(r.t) == re.split(BLANK, r.s), r.s
+
+
+rating_rows = st.lists(
+    st.tuples(st.sampled_from([1, 2, 3, 3, 3]),  # key 3 is hot
+              st.sampled_from([0.5, 1.0, 3.0, 5.0]),
+              st.one_of(st.none(), st.integers(0, 4))),
+    min_size=1, max_size=80)
+
+
+@SETTINGS
+@given(rows=rating_rows)
+def test_keyed_reductions_match_brute_force(spark, rows):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.aggregates import latest_per_key, sorted_value_lists
+    from tessera.operators.cleaning import first_per_key
+    df = spark.createDataFrame(rows, "k int, r double, ts bigint")
+    by_key: dict[int, list] = {}
+    for k, r, ts in rows:
+        by_key.setdefault(k, []).append((r, ts))
+    lists = {x.k: (list(x.vs), x.n) for x in sorted_value_lists(df, "k", "r", "vs", "n").collect()}
+    assert lists == {k: (sorted(r for r, _ in v), len(v)) for k, v in by_key.items()}
+    latest = {x.k: (x.r, x.ts, x.n) for x in
+              latest_per_key(df, ["k"], [F.col("ts").isNotNull(), F.col("ts"), F.col("r")], ["r", "ts"], "n").collect()}
+    for k, v in by_key.items():
+        r, ts = max(v, key=lambda p: (p[1] is not None, p[1] if p[1] is not None else 0, p[0]))
+        assert latest[k] == (r, ts, len(v))
+    first = {x.k: (x.ts, x.r) for x in first_per_key(df.fillna({"ts": -1}), ["k"], "ts").collect()}
+    for k, v in by_key.items():
+        assert first[k] == min((ts if ts is not None else -1, r) for r, ts in v)
