@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import (departures, departures_sql, flights, flights_sql, late_arrival, listings,
-                           listings_sql, mail, mail_sql, misc_sql, points, ratings, ratings_sql, sms, voters)
+                           listings_sql, mail, mail_sql, points, points_sql, ratings, ratings_sql, sms, sms_sql,
+                           voters, voters_sql)
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -43,10 +44,10 @@ CASES = [
     (mail.mail_load, mail_sql.MAIL_LOAD),
     (mail.mail_word_counts, mail_sql.MAIL_WORD_COUNTS),
     (mail.mail_top_words, mail_sql.MAIL_TOP_WORDS),
-    (sms.sms_load, misc_sql.SMS_LOAD),
-    (points.points_parse, misc_sql.POINTS_PARSE),
-    (voters.voters_dedup, misc_sql.VOTERS_DEDUP),
-    (voters.voter_yearly_counts, misc_sql.VOTER_YEARLY_COUNTS),
+    (sms.sms_load, sms_sql.SMS_LOAD),
+    (points.points_parse, points_sql.POINTS_PARSE),
+    (voters.voters_dedup, voters_sql.VOTERS_DEDUP),
+    (voters.voter_yearly_counts, voters_sql.VOTER_YEARLY_COUNTS),
     (listings.clean_listings, listings_sql.CLEAN_LISTINGS),
     (listings.listing_dedup_by_address, listings_sql.LISTING_DEDUP_BY_ADDRESS),
     (listings.listing_dropna_thresh, listings_sql.LISTING_DROPNA_THRESH),
@@ -70,4 +71,4 @@ def test_job_matches_reference_sql(spark, job, sql, tables, sf001, odd):
 def test_voter_name_parts_match_sql_apart_from_row_id(spark, odd):
     df = voters.clean_voter_names(spark, odd)
     assert df.select("ROW_ID").distinct().count() == df.count()
-    assert_same_rows(df.drop("ROW_ID"), duck(odd), misc_sql.CLEAN_VOTER_NAMES_WITHOUT_ID)
+    assert_same_rows(df.drop("ROW_ID"), duck(odd), voters_sql.CLEAN_VOTER_NAMES_WITHOUT_ID)
