@@ -60,5 +60,5 @@ SELECT tn, tp, fn, fp, (tn + tp) / n AS accuracy, p1 AS precision_1, p0 AS preci
      + (tn + fp) / n * CASE WHEN COALESCE(p0, 0) + COALESCE(r0, 0) > 0
                             THEN 2 * COALESCE(p0, 0) * COALESCE(r0, 0) / (COALESCE(p0, 0) + COALESCE(r0, 0))
                             ELSE 0 END AS f1,
-       a.auc
-FROM m CROSS JOIN a"""
+       (SELECT auc FROM a) AS auc
+FROM m"""

@@ -105,12 +105,11 @@ ci AS (SELECT carrier, CAST(row_number() OVER (ORDER BY n DESC, carrier) - 1 AS
        FROM (SELECT carrier, COUNT(*) AS n FROM t GROUP BY carrier) AS c),
 di AS (SELECT dest, CAST(row_number() OVER (ORDER BY n DESC, dest) - 1 AS DOUBLE) AS dest_index
        FROM (SELECT dest, COUNT(*) AS n FROM t GROUP BY dest) AS d),
-m AS (SELECT (SELECT COUNT(*) FROM ci) AS mc, (SELECT COUNT(*) FROM di) AS md)
 SELECT t.carrier, t.dest, ci.carrier_index, di.dest_index,
        list_concat(list_concat(list_concat(
          [CAST(t.month AS DOUBLE), CAST(t.air_time AS DOUBLE)],
-         list_transform(range(m.mc - 1), lambda i: CASE WHEN i = ci.carrier_index THEN 1.0 ELSE 0.0 END::DOUBLE)),
-         list_transform(range(m.md - 1), lambda i: CASE WHEN i = di.dest_index THEN 1.0 ELSE 0.0 END::DOUBLE)),
+         list_transform(range((SELECT COUNT(*) FROM ci) - 1), lambda i: CASE WHEN i = ci.carrier_index THEN 1.0 ELSE 0.0 END::DOUBLE)),
+         list_transform(range((SELECT COUNT(*) FROM di) - 1), lambda i: CASE WHEN i = di.dest_index THEN 1.0 ELSE 0.0 END::DOUBLE)),
          [CAST(t.plane_age AS DOUBLE)]) AS features,
        t.label
-FROM t JOIN ci ON t.carrier = ci.carrier JOIN di ON t.dest = di.dest CROSS JOIN m"""
+FROM t JOIN ci ON t.carrier = ci.carrier JOIN di ON t.dest = di.dest"""

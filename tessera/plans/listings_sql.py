@@ -23,13 +23,14 @@ WHERE ASSUMABLEMORTGAGE IS NULL OR ASSUMABLEMORTGAGE NOT IN ('Yes w/ Qualifying'
 
 CLEAN_LISTINGS = f"""
 WITH d AS ({_CLEAN_BASE}),
-st AS (SELECT AVG(log_SalesClosePrice) AS m, STDDEV_SAMP(log_SalesClosePrice) AS s FROM d)
-SELECT DISTINCT d.* FROM d CROSS JOIN st
-WHERE d.log_SalesClosePrice IS NOT NULL
-  AND (st.s IS NULL OR st.s = 0 OR isnan(st.s)
-       OR (d.log_SalesClosePrice > st.m - 3 * st.s AND d.log_SalesClosePrice < st.m + 3 * st.s))
+st AS (SELECT AVG(log_SalesClosePrice) AS m, STDDEV_SAMP(log_SalesClosePrice) AS s FROM d),
+b AS (SELECT *, (SELECT m FROM st) AS m, (SELECT s FROM st) AS s FROM d)
+SELECT DISTINCT {', '.join(_KEPT)}, log_SalesClosePrice FROM b
+WHERE log_SalesClosePrice IS NOT NULL
+  AND (s IS NULL OR s = 0 OR isnan(s)
+       OR (log_SalesClosePrice > m - 3 * s AND log_SalesClosePrice < m + 3 * s))
   AND NOT ({' OR '.join(_missing(c) for c in _KEPT)})
-  AND NOT isnan(d.log_SalesClosePrice)"""
+  AND NOT isnan(log_SalesClosePrice)"""
 
 LISTING_DEDUP_BY_ADDRESS = f"""
 SELECT STREETADDRESS, {', '.join(c for c in _ALL if c != 'STREETADDRESS')} FROM (
@@ -56,11 +57,10 @@ FROM listings"""
 
 LISTING_PRICE_SKEWNESS = """
 WITH x AS (SELECT CAST(LISTPRICE AS DOUBLE) AS v FROM listings WHERE LISTPRICE IS NOT NULL),
-m AS (SELECT AVG(v) AS mu FROM x)
+c AS (SELECT v - (SELECT AVG(v) FROM x) AS e FROM x)
 SELECT COUNT(*) AS n,
-       CASE WHEN COUNT(*) > 0 AND AVG((v - mu) * (v - mu)) > 0
-            THEN AVG((v - mu) * (v - mu) * (v - mu)) / pow(AVG((v - mu) * (v - mu)), 1.5) END AS skewness
-FROM x CROSS JOIN m"""
+       CASE WHEN COUNT(*) > 0 AND AVG(e * e) > 0 THEN AVG(e * e * e) / pow(AVG(e * e), 1.5) END AS skewness
+FROM c"""
 
 LISTING_SCHEMA_PROFILE = "\nUNION ALL\n".join(
     f"SELECT CAST({i + 1} AS INTEGER) AS position, '{f.name}' AS column_name, "
@@ -70,13 +70,15 @@ LISTING_SCHEMA_PROFILE = "\nUNION ALL\n".join(
 LISTING_LOG_HISTOGRAM = """
 WITH v AS (SELECT log10(SALESCLOSEPRICE) AS v FROM listings WHERE SALESCLOSEPRICE > 0),
 r AS (SELECT MIN(v) AS lo, MAX(v) AS hi, (MAX(v) - MIN(v)) / 20.0 AS w FROM v),
-b AS (SELECT CASE WHEN r.hi = r.lo THEN 1
-                  ELSE least(greatest(CAST(floor((v.v - r.lo) / r.w) AS INTEGER) + 1, 1), 20) END AS bin
-      FROM v CROSS JOIN r),
+b AS (SELECT CASE WHEN (SELECT hi FROM r) = (SELECT lo FROM r) THEN 1
+                  ELSE least(greatest(CAST(floor((v - (SELECT lo FROM r)) / (SELECT w FROM r)) AS INTEGER) + 1, 1), 20)
+             END AS bin
+      FROM v),
 c AS (SELECT bin, COUNT(*) AS n FROM b GROUP BY bin),
-e AS (SELECT CAST(i AS INTEGER) AS bin, r.lo + CAST(i - 1 AS DOUBLE) * COALESCE(r.w, 0) AS bin_lo,
-             r.lo + CAST(i AS DOUBLE) * COALESCE(r.w, 0) AS bin_hi
-      FROM range(1, 21) AS t(i) CROSS JOIN r)
+e AS (SELECT CAST(i AS INTEGER) AS bin,
+             (SELECT lo FROM r) + CAST(i - 1 AS DOUBLE) * COALESCE((SELECT w FROM r), 0) AS bin_lo,
+             (SELECT lo FROM r) + CAST(i AS DOUBLE) * COALESCE((SELECT w FROM r), 0) AS bin_hi
+      FROM range(1, 21) AS t(i))
 SELECT e.bin, e.bin_lo, e.bin_hi, COALESCE(c.n, 0) AS n FROM e LEFT JOIN c ON e.bin = c.bin"""
 
 LISTING_PRICE_TREND = """
