@@ -1,0 +1,30 @@
+"""Bounded exchange with local pandas frames.
+
+A Spark result is brought to the driver only when it is proven small: at most
+``max_rows + 1`` rows are fetched, and more than ``max_rows`` is an error
+rather than a silent truncation.  Importing a pandas frame takes a declared
+schema so column types do not depend on the values.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class TooManyRows(ValueError):
+    """The result is larger than the caller allowed on the driver."""
+
+
+def to_pandas_bounded(df: DataFrame, max_rows: int) -> pd.DataFrame:
+    """``df`` as a pandas frame, or ``TooManyRows`` when it holds more than ``max_rows`` rows."""
+    head = df.limit(max_rows + 1).toPandas()
+    if len(head) > max_rows:
+        raise TooManyRows(f"result has more than {max_rows} rows; aggregate it in Spark first")
+    return head
+
+
+def from_pandas(spark: SparkSession, frame: pd.DataFrame, schema: T.StructType) -> DataFrame:
+    """A Spark DataFrame from a local pandas frame with a declared schema."""
+    return spark.createDataFrame(frame, schema=schema)

@@ -212,3 +212,16 @@ def test_operators_take_dotted_column_names(spark):
     assert lists["a"] == ([2.0, 3.0], 2)
     latest = latest_per_key(df, ["m.x"], [F.col("`No.`")], ["v.y"], "n").collect()
     assert sorted((r[0] or "", r[1], r[2]) for r in latest) == [("", 3.0, 1), ("a", 3.0, 2)]
+
+
+def test_pandas_exchange_is_bounded(spark):
+    from pyspark.sql import types as T
+
+    from tessera.sources.local import TooManyRows, from_pandas, to_pandas_bounded
+    df = spark.range(5).withColumnRenamed("id", "n")
+    pdf = to_pandas_bounded(df, 5)
+    assert sorted(pdf["n"].tolist()) == [0, 1, 2, 3, 4]
+    with pytest.raises(TooManyRows):
+        to_pandas_bounded(df, 4)
+    back = from_pandas(spark, pdf, T.StructType([T.StructField("n", T.LongType())]))
+    assert sorted(r.n for r in back.collect()) == [0, 1, 2, 3, 4]
