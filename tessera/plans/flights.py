@@ -62,10 +62,15 @@ def flights_compact_files(spark: SparkSession, root: str, n_files: int = 8) -> D
     return files.read_parquet(spark, path, TYPED_FLIGHTS_SCHEMA)
 
 
-def flights_gzip_csv_read(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
-    """Export raw flights as gzip CSV files with headers, then read them through one pattern."""
+def flights_gzip_csv_read(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
+    """Export raw flights as gzip CSV files with headers, then read them through one pattern.
+
+    A gzip file is read by one task, so by default there are as many files as
+    cores (at least 8).
+    """
     path = run_folder(spark, "flights_csv") + "/flights"
-    files.write_gzip_csv(read_table(spark, root, "flights"), path, n_files)
+    n = n_files or max(8, spark.sparkContext.defaultParallelism)
+    files.write_gzip_csv(read_table(spark, root, "flights"), path, n)
     return files.read_csv(spark, path + "/*.csv.gz", FLIGHTS_SCHEMA, header=True)
 
 

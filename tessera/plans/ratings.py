@@ -33,6 +33,7 @@ RATINGS_SCHEMA = T.StructType([
 class ParsedRatings:
     valid: DataFrame
     quarantine: DataFrame
+    flagged: DataFrame
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> ParsedRatings:
@@ -40,7 +41,8 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> ParsedRating
 
     user and item are 64-bit integers, rating a finite decimal number, ts the
     fourth field as an integer when it is one (else NULL).  Other lines go to
-    the quarantine with their raw text.
+    the quarantine with their raw text.  ``flagged`` holds both in one frame:
+    parsed fields for valid lines, raw text for the others, and a ``valid`` flag.
     """
     fields = lines.select(F.col(line_col).alias("line"),
                           trimmed_fields(F.col(line_col), ",", FIELD_BLANKS).alias("__f"))
@@ -54,21 +56,32 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> ParsedRating
     )
     ok = (F.col("__n") >= 3) & F.col("user").isNotNull() & F.col("item").isNotNull() & F.col("rating").isNotNull()
     ok = F.coalesce(ok, F.lit(False))
-    return ParsedRatings(valid=parsed.filter(ok).select("user", "item", "rating", "ts"),
-                         quarantine=parsed.filter(~ok).select("line"))
+    flagged = parsed.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in RATINGS_SCHEMA.names],
+        F.when(~ok, F.col("line")).alias("line"), ok.alias("valid"))
+    return ParsedRatings(valid=parsed.filter(ok).select(*RATINGS_SCHEMA.names),
+                         quarantine=parsed.filter(~ok).select("line"), flagged=flagged)
 
 
 def parsed_ratings(spark: SparkSession, root: str) -> ParsedRatings:
     return parse_rating_lines(read_table(spark, root, "rating_lines"))
 
 
+STORED_SCHEMA = T.StructType([*RATINGS_SCHEMA.fields, T.StructField("line", T.StringType()),
+                              T.StructField("valid", T.BooleanType())])
+
+
 def ratings_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Parse rating lines, store the parsed ratings and the quarantined lines, return the ratings."""
-    out = run_folder(spark, "ratings_parse")
-    p = parsed_ratings(spark, root)
-    p.quarantine.write.parquet(out + "/quarantine")
-    p.valid.write.parquet(out + "/ratings")
-    return spark.read.schema(RATINGS_SCHEMA).parquet(out + "/ratings")
+    """Parse rating lines once and store ratings and quarantined lines together, split by validity.
+
+    One pass writes ``valid=true`` (the parsed ratings) and ``valid=false``
+    (the raw text of every malformed line) below a fresh run folder; the
+    parsed ratings are read back from their partition.
+    """
+    out = run_folder(spark, "ratings_parse") + "/lines"
+    parsed_ratings(spark, root).flagged.write.partitionBy("valid").parquet(out)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(out)
+    return stored.filter(F.col("valid")).select(*RATINGS_SCHEMA.names)
 
 
 def valid_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,14 @@ def test_csv_round_trip_keeps_every_token(spark):
     files.write_gzip_csv(df, path, 2)
     back = files.read_csv(spark, path + "/*.csv.gz", df.schema)
     assert rows_equal_multiset(back, df)
+
+
+def test_rating_lines_flagged_in_one_pass(spark, odd):
+    p = ratings.parsed_ratings(spark, odd)
+    f = p.flagged.cache()
+    bad = f.filter(~F.col("valid"))
+    assert bad.count() == p.quarantine.count()
+    assert bad.filter(F.col("line").isNull() | F.col("user").isNotNull()).count() == 0
+    assert f.filter(F.col("valid") & F.col("line").isNotNull()).count() == 0
+    assert rows_equal_multiset(ratings.ratings_parse(spark, odd), p.valid)
+    f.unpersist()
