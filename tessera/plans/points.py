@@ -26,6 +26,7 @@ RESTART_FITS = 16
 class ParsedPoints:
     valid: DataFrame
     quarantine: DataFrame
+    flagged: DataFrame
 
 
 def parse_point_lines(lines: DataFrame, line_col: str = "line") -> ParsedPoints:
@@ -38,18 +39,29 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> ParsedPoints:
         long_from_text(F.get("__f", 1)).alias("col2"),
     )
     ok = F.coalesce((F.col("__n") >= 2) & F.col("col1").isNotNull() & F.col("col2").isNotNull(), F.lit(False))
-    return ParsedPoints(valid=parsed.filter(ok).select("col1", "col2"), quarantine=parsed.filter(~ok).select("line"))
+    flagged = parsed.select(F.when(ok, F.col("col1")).alias("col1"), F.when(ok, F.col("col2")).alias("col2"),
+                            F.when(~ok, F.col("line")).alias("line"), ok.alias("valid"))
+    return ParsedPoints(valid=parsed.filter(ok).select("col1", "col2"), quarantine=parsed.filter(~ok).select("line"),
+                        flagged=flagged)
 
 
 def parsed_points(spark: SparkSession, root: str) -> ParsedPoints:
     return parse_point_lines(read_table(spark, root, "point_lines"))
 
 
+STORED_SCHEMA = T.StructType([T.StructField("col1", T.LongType()), T.StructField("col2", T.LongType()),
+                              T.StructField("line", T.StringType()), T.StructField("valid", T.BooleanType())])
+
+
 def points_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Valid points; unreadable lines are stored aside with their raw text."""
-    p = parsed_points(spark, root)
-    p.quarantine.write.parquet(run_folder(spark, "points_quarantine") + "/lines")
-    return p.valid
+    """Valid points; unreadable lines are stored aside with their raw text.
+
+    One pass writes both below a fresh run folder, split by validity
+    (``valid=false`` is the quarantine); the points are read back.
+    """
+    out = run_folder(spark, "points_parse") + "/lines"
+    parsed_points(spark, root).flagged.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(STORED_SCHEMA).parquet(out).filter(F.col("valid")).select("col1", "col2")
 
 
 def _assign(points: DataFrame, centres) -> DataFrame:
