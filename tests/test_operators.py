@@ -225,3 +225,22 @@ def test_pandas_exchange_is_bounded(spark):
         to_pandas_bounded(df, 4)
     back = from_pandas(spark, pdf, T.StructType([T.StructField("n", T.LongType())]))
     assert sorted(r.n for r in back.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_equivalent_candidates_share_scores(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.tuning import ParamGridBuilder
+    from tessera.operators.models import cross_validate, logistic_same_fit
+    rng = random.Random(2)
+    rows = [(x, float(x + rng.gauss(0, 1) > 0)) for x in (rng.gauss(0, 1) for _ in range(400))]
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, label double")).select("features", "label").cache()
+    lr = LogisticRegression()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.5]).addGrid(lr.elasticNetParam, [0.0, 1.0]).build()
+    grid.sort(key=lambda m: (m[lr.regParam], m[lr.elasticNetParam]))
+    shared = cross_validate(lr, df, grid, folds=3, seed=4, same_fit=logistic_same_fit(lr))
+    alone = cross_validate(lr, df, grid, folds=3, seed=4)
+    assert shared.mean_scores[0] == shared.mean_scores[1]
+    assert shared.mean_scores == pytest.approx(alone.mean_scores, abs=1e-9)
+    df.unpersist()
