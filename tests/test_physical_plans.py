@@ -51,3 +51,14 @@ def test_large_dimension_is_not_broadcast(spark, sf001):
         assert "BroadcastHashJoin" in plan(join_dimension(f, a, "dest", "left", max_broadcast_rows=1000))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rating_lists_are_pre_aggregated(spark, sf001):
+    p = plan(ratings.item_rating_lists(spark, sf001))
+    assert "partial_count" in p and "partial_collect_list" in p
+
+
+def test_sigma_bounds_are_a_subquery_not_a_join(spark, sf001):
+    p = plan(listings.clean_listings(spark, sf001))
+    assert "Subquery" in p
+    assert "Join" not in p and "CartesianProduct" not in p
