@@ -86,3 +86,27 @@ def test_keyed_reductions_match_brute_force(spark, rows):
     first = {x.k: (x.ts, x.r) for x in first_per_key(df.fillna({"ts": -1}), ["k"], "ts").collect()}
     for k, v in by_key.items():
         assert first[k] == min((ts if ts is not None else -1, r) for r, ts in v)
+
+
+prices = st.lists(st.one_of(st.none(), st.integers(-5, 10**7)), min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(values=prices, bins=st.integers(1, 6))
+def test_log_histogram_matches_brute_force(spark, values, bins):
+    from tessera.operators.profiling import log10_histogram
+    df = spark.createDataFrame([(v,) for v in values], "p bigint")
+    got = {r.bin: r.n for r in log10_histogram(df, "p", bins).collect()}
+    logs = [math.log10(v) for v in values if v is not None and v > 0]
+    assert sorted(got) == list(range(1, bins + 1))
+    assert sum(got.values()) == len(logs)
+    if logs:
+        lo, hi = min(logs), max(logs)
+        want = [0] * bins
+        for x in logs:
+            b = 1 if hi == lo else min(max(int(math.floor((x - lo) / ((hi - lo) / bins))) + 1, 1), bins)
+            want[b - 1] += 1
+        edge = (hi - lo) / bins if hi > lo else 0.0
+        near_edge = any(abs((x - lo) - k * edge) < 1e-9 for x in logs for k in range(1, bins)) if edge else False
+        if not near_edge:
+            assert [got[b] for b in range(1, bins + 1)] == want
