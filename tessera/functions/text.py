@@ -27,10 +27,12 @@ def words(c: str | Column) -> Column:
 
 
 def first_token(tokens: Column) -> Column:
+    """The first token."""
     return F.get(tokens, 0)
 
 
 def last_token(tokens: Column) -> Column:
+    """The last token (NULL for an empty array)."""
     return F.try_element_at(tokens, F.lit(-1))
 
 

@@ -59,6 +59,7 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int, max_it
 
 
 def centres_of(model: KMeansModel) -> list[tuple[float, ...]]:
+    """The centres of a fitted model as tuples of floats (k points, bounded by k)."""
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 

@@ -35,6 +35,7 @@ def type_flights(raw: DataFrame) -> DataFrame:
 
 
 def typed_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Raw flights below ``root`` with their numeric text typed."""
     return type_flights(read_table(spark, root, "flights"))
 
 
@@ -126,6 +127,7 @@ def longest_flights_top(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 
 def airports_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Airports keyed by ``dest`` for joining to flight destinations."""
     return read_table(spark, root, "airports").withColumnRenamed("faa", "dest")
 
 

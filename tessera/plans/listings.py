@@ -18,6 +18,7 @@ ASSUMABLE = ["Yes w/ Qualifying", "Yes w/No Qualifying"]
 
 
 def listings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw listings below ``root``."""
     return read_table(spark, root, "listings")
 
 

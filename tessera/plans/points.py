@@ -24,6 +24,8 @@ RESTART_FITS = 16
 
 @dataclass
 class ParsedPoints:
+    """Valid points, quarantined lines, and both in one flagged frame."""
+
     valid: DataFrame
     quarantine: DataFrame
     flagged: DataFrame
@@ -46,6 +48,7 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> ParsedPoints:
 
 
 def parsed_points(spark: SparkSession, root: str) -> ParsedPoints:
+    """Point lines below ``root``, parsed."""
     return parse_point_lines(read_table(spark, root, "point_lines"))
 
 
@@ -86,6 +89,7 @@ def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None) ->
 
 
 def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list[tuple[float, ...]]:
+    """Centres of the best seeded k-means fit on ``pts``."""
     return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER, parallelism=RESTART_FITS))
 
 

@@ -31,6 +31,8 @@ RATINGS_SCHEMA = T.StructType([
 
 @dataclass
 class ParsedRatings:
+    """Valid ratings, quarantined lines, and both in one flagged frame."""
+
     valid: DataFrame
     quarantine: DataFrame
     flagged: DataFrame
@@ -64,6 +66,7 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> ParsedRating
 
 
 def parsed_ratings(spark: SparkSession, root: str) -> ParsedRatings:
+    """Rating lines below ``root``, parsed."""
     return parse_rating_lines(read_table(spark, root, "rating_lines"))
 
 
@@ -85,6 +88,7 @@ def ratings_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The valid parsed ratings below ``root``."""
     return parsed_ratings(spark, root).valid
 
 

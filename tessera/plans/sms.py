@@ -13,6 +13,8 @@ from tessera.sources.tables import SMS_SCHEMA, read_table
 
 @dataclass
 class LoadedMessages:
+    """Readable messages and the quarantined rest."""
+
     valid: DataFrame
     quarantine: DataFrame
 

@@ -11,6 +11,7 @@ from tessera.sources.tables import read_table
 
 
 def named(voters: DataFrame) -> DataFrame:
+    """Vote records that carry a voter name."""
     return voters.dropna(subset=["VOTER_NAME"])
 
 

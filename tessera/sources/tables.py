@@ -124,6 +124,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of raw table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
