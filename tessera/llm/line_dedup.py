@@ -52,8 +52,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
 
     held = stored(docs.select(F.col("doc_id").cast("long"), "text")
                   .mapInArrow(keys, "doc_id long, line binary"), "line-keys")
-    shared = (held.groupBy("line").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
-              .filter(F.col("holders") >= min_docs))
+    # Stored, so that the join below exchanges both sides and a frequent line's rows can be split.
+    shared = stored(held.groupBy("line").agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
+                    .filter(F.col("holders") >= min_docs), "shared-lines")
     drops = fresh(docs, "drops")
     dropped = (held.join(shared, "line").filter("doc_id <> keeper")
                .groupBy("doc_id").agg(F.collect_list("line").alias(drops)))
