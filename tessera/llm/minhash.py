@@ -24,6 +24,8 @@ MINIMA = BANDS * ROWS
 WORDS = MINIMA * BITS // 64
 #: Up to this many candidates in a bucket are compared with each other directly.
 SMALL_BUCKET = 16
+#: Holders of a rare shingle that all its others are compared with first.
+SHINGLE_HUBS = 4
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher) -> list[np.ndarray]:
@@ -112,8 +114,8 @@ def ordered(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def rare_shingle_pairs(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of different components that can reach the similarity, by prefix filtering.
+def rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each member that decide whether it can be similar to another, by prefix filtering.
 
     With shingles ordered from rare to common, two sets that are similar enough share one
     among the first of each; how many must be looked at follows from the sets' sizes, as
@@ -138,8 +140,27 @@ def rare_shingle_pairs(members: DataFrame, docs: DataFrame, percent: int) -> Dat
     reach = lambda share: F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1
     first = stored(ranked.filter((F.col("place") <= reach(percent / 100)) & (F.col("low") < F.col("high")))
                    .withColumn("short", F.col("place") <= reach(2 * percent / (100 + percent))), "rare-shingles")
-    small, large = first.filter("short").alias("x"), first.alias("y")
+    return first
+
+
+def hub_pairs(rare: DataFrame) -> DataFrame:
+    """Each holder of a rare shingle with a few holders picked by hash."""
+    picked = F.array(*[F.min_by("rep", F.xxhash64("rep", F.lit(k))) for k in range(SHINGLE_HUBS)])
+    hubs = stored(rare.groupBy("shingle").agg(F.array_distinct(picked).alias("hubs")), "shingle-hubs")
+    return ordered(rare.join(hubs, "shingle").select("rep", F.explode("hubs").alias("hub")).filter("rep <> hub"))
+
+
+def rare_shingle_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different components that share a rare shingle and can reach the similarity.
+
+    A pair is found at the first shingle both sets share, and only there.
+    """
+    own = rare.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("own"))
+    rare = rare.join(own.select("rep", F.col("own.shingle").alias("own")), "rep")
+    small, large = rare.filter("short").alias("x"), rare.alias("y")
     return ordered(small.join(large, F.expr(f"""x.shingle = y.shingle and x.component <> y.component and (x.n, x.rep) < (y.n, y.rep)
+                                                and get(array_intersect(x.own, y.own), 0) = x.shingle
+                                                and 100 * x.n >= {percent} * y.n
                                                 and {100 + percent} * (x.n - x.place + 1) >= {percent} * (x.n + y.n)
                                                 and {100 + percent} * (y.n - y.place + 1) >= {percent} * (x.n + y.n)""")).select("x.rep", "y.rep"))
 
@@ -189,8 +210,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, slack: float = 0.2) -> D
                  .filter("size > 2 and low < high").select("bucket", "size"))
     rest = stored(placed.join(stored(unsettled, "unsettled-buckets"), "bucket"), "unsettled")
     few, many = rest.filter(F.col("size") <= SMALL_BUCKET), rest.filter(F.col("size") > SMALL_BUCKET)
+    rare = rare_shingles(many.select("rep", "component").distinct(), docs, percent)
+    tied = stored(hub_pairs(rare).join(compared, ["a", "b"], "left_anti"), "candidates")
+    compared, links = compared.unionAll(tied), links.unionAll(confirmed(tied))
+    found = stored(components(links), "components")
+    rare = stored(rare.drop("component").join(found.withColumnRenamed("node", "rep"), "rep", "left")
+                  .withColumn("component", F.coalesce("component", "rep")), "rare-shingles")
     pairs = ordered(few.alias("x").join(few.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
-                    .select("x.rep", "y.rep")).unionAll(rare_shingle_pairs(many.select("rep", "component").distinct(), docs, percent)).distinct()
+                    .select("x.rep", "y.rep")).unionAll(rare_shingle_pairs(rare, percent)).distinct()
     links = links.unionAll(confirmed(stored(pairs.join(compared, ["a", "b"], "left_anti"), "candidates")))
     found = stored(components(links), "components")
     roots = stored(classes.join(found, F.col("rep") == F.col("node"), "left")
