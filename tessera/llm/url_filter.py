@@ -72,7 +72,7 @@ def likelihood_ratios(grams: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, false_blocks: float = 0.01) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block).
 
-    Where no rule fits, a URL is blocked if its score exceeds the one that the share
+    Where no rule fits, a URL is blocked if its score is above 0 and exceeds the one that the share
     ``false_blocks`` of held-out accepted URLs exceed; a fifth of the ruled URLs is held out.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed.
@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, false_blocks: fl
                 .withColumn("score", F.coalesce(total / F.greatest(F.size(codes), F.lit(1)), F.lit(0.0))).drop(table))
 
     limit = (scored(known.filter("held_out and not rejected"))
-             .agg(F.coalesce(F.percentile_approx("score", 1 - false_blocks, 10_000), F.lit(0.0))))
+             .agg(F.greatest(F.percentile_approx("score", 1 - false_blocks, 10_000), F.lit(0.0))))
     return (scored(ruled).withColumn("verdict", F.coalesce(verdict, F.when(F.col("score") > limit.scalar(), "block").otherwise("allow"))))
 
 
