@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def fit_als(
@@ -25,3 +26,17 @@ def fit_als(
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
               coldStartStrategy="drop", implicitPrefs=False, seed=seed)
     return als.fit(ratings)
+
+
+def dense_ids(df: DataFrame, column: str, name: str, groups: int = 1000) -> DataFrame:
+    """``df`` with ``name``, a number from 0 for each distinct value of ``column``, without gaps.
+
+    Values are numbered within hashed groups, which start where the groups before them end.
+    """
+    values = df.select(column).distinct().withColumn("__group", F.pmod(F.xxhash64(column), F.lit(groups)))
+    before = Window.orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (values.groupBy("__group").count()
+              .select("__group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start")))
+    place = F.row_number().over(Window.partitionBy("__group").orderBy(column)) - 1
+    numbers = values.withColumn("__place", place).join(starts, "__group")
+    return df.join(numbers.select(column, (F.col("__start") + F.col("__place")).cast("int").alias(name)), column)

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from tessera.functions.parsing import int_from_text
 from tessera.operators.aggregates import top_k
-from tessera.operators.joins import join_dimension
 from tessera.session import run_folder
 from tessera.sources import files
 from tessera.sources.tables import FLIGHTS_SCHEMA, read_table
@@ -63,6 +62,13 @@ def flights_compact_files(spark: SparkSession, root: str, n_files: int = 8) -> D
     return files.read_parquet(spark, path, TYPED_FLIGHTS_SCHEMA)
 
 
+def flights_in_date_order(spark: SparkSession, root: str) -> DataFrame:
+    """Store typed flights in files sorted by date over the whole table, and read them back."""
+    path = run_folder(spark, "flights_by_date") + "/flights"
+    typed_flights(spark, root).orderBy("year", "month", "day").write.parquet(path)
+    return files.read_parquet(spark, path, TYPED_FLIGHTS_SCHEMA)
+
+
 def flights_gzip_csv_read(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
     """Export raw flights as gzip CSV files with headers, then read them through one pattern.
 
@@ -135,7 +141,7 @@ def flights_with_airports(spark: SparkSession, root: str) -> DataFrame:
     """Every flight with its destination airport's attributes (NULL when the airport is unknown)."""
     f = read_table(spark, root, "flights").select(
         "dest", "year", "month", "day", "carrier", "tailnum", "flight", "origin", "distance")
-    return join_dimension(f, airports_by_code(spark, root), "dest", "left")
+    return f.join(airports_by_code(spark, root), "dest", "left")
 
 
 def airport_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +151,7 @@ def airport_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     per_dest = read_table(spark, root, "flights").groupBy("dest").agg(F.count(F.lit(1)).alias("n_flights"))
     names = airports_by_code(spark, root).select("dest", "name")
-    return join_dimension(per_dest, names, "dest", "left").select("dest", "name", "n_flights")
+    return per_dest.join(names, "dest", "left").select("dest", "name", "n_flights")
 
 
 def long_flights(spark: SparkSession, root: str, min_miles: int = 1000) -> DataFrame:
@@ -153,3 +159,18 @@ def long_flights(spark: SparkSession, root: str, min_miles: int = 1000) -> DataF
     f = typed_flights(spark, root).filter(F.col("distance") > F.lit(min_miles))
     return f.select("year", "month", "day", "carrier", "tailnum", "flight", "origin", "dest", "distance",
                     "air_time", (F.col("air_time").cast("double") / F.lit(60.0)).alias("duration_hours"))
+
+
+def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Departures and arrivals of every airport that flights use, with its name where it is known.
+
+    Each direction is counted per airport before the two are put together.
+    """
+    flown = read_table(spark, root, "flights")
+    counts = [flown.groupBy(F.col(end).alias("airport")).agg(F.count(F.lit(1)).alias(name)) for end, name in
+              (("origin", "n_departures"), ("dest", "n_arrivals"))]
+    both = counts[0].unionByName(counts[1], allowMissingColumns=True).groupBy("airport").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_departures", "n_arrivals")])
+    names = read_table(spark, root, "airports").select(F.col("faa").alias("airport"), "name")
+    return both.join(names, "airport", "left").select(
+        "airport", "name", "n_departures", "n_arrivals", (F.col("n_departures") + F.col("n_arrivals")).alias("n_total"))

@@ -80,7 +80,7 @@ def wssse(points: DataFrame, centres) -> float:
 
 def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None) -> DataFrame:
     """Within-cluster sum of squared errors of a k-means fit for each k."""
-    pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
+    pts = spread(parsed_points(spark, root).valid)
     with cached(pts):
         models = fit_kmeans_each(pts, ["col1", "col2"], ks or SWEEP, SEED, MAX_ITER, parallelism=RESTART_FITS)
         rows = [(k, wssse(pts, centres_of(m))) for k, m in sorted(models.items())]
@@ -95,7 +95,7 @@ def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list
 
 def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:
     """The k centres with the number of points nearest to each."""
-    pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
+    pts = spread(parsed_points(spark, root).valid)
     with cached(pts):
         centres = fitted_centres(spark, pts, k)
     sizes = _assign(pts, centres).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
@@ -106,7 +106,7 @@ def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame
 
 def cluster_assignments(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:
     """Every point with its nearest centre of the k-means fit and the squared distance."""
-    pts = spread(parsed_points(spark, root).valid, RESTART_FITS)
+    pts = spread(parsed_points(spark, root).valid)
     with cached(pts):
         centres = fitted_centres(spark, pts, k)
     return _assign(pts, centres)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.functions.parsing import finite_double_from_text, long_from_text, trimmed_fields
 from tessera.operators.aggregates import latest_per_key, sorted_value_lists, top_k
 from tessera.operators.metrics import mean_squared_error
-from tessera.operators.recommend import fit_als
+from tessera.operators.recommend import dense_ids, fit_als
 from tessera.operators.sampling import random_split
 from tessera.session import cached, run_folder, spread
 from tessera.sources.tables import read_table
@@ -102,6 +102,18 @@ def item_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     return sorted_value_lists(valid_ratings(spark, root), "item", "rating", "ratings", "n_ratings")
 
 
+def item_rating_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each item got each rating: one row per item and rating, however popular the item."""
+    return valid_ratings(spark, root).groupBy("item", "rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+
+
+def rating_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating beside the current rating of the same user and item."""
+    current = latest_rating_per_pair(spark, root).select(
+        "user", "item", F.col("rating").alias("current_rating"), F.col("ts").alias("current_ts"))
+    return valid_ratings(spark, root).select("user", "item", "rating", "ts").join(current, ["user", "item"])
+
+
 def latest_rating_per_pair(spark: SparkSession, root: str) -> DataFrame:
     """The current rating of each (user, item): latest timestamp, then highest rating."""
     r = valid_ratings(spark, root)
@@ -128,9 +140,9 @@ def most_rated_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def rating_split(spark: SparkSession, root: str, seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Valid ratings with int ids, and their seeded 80/20 train and test parts."""
-    r = valid_ratings(spark, root).select(
-        F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "rating")
+    """Valid ratings with ids numbered from 0, and their seeded 80/20 train and test parts."""
+    r = valid_ratings(spark, root).select(F.col("user").alias("user_id"), F.col("item").alias("item_id"), "rating")
+    r = dense_ids(dense_ids(r, "user_id", "user"), "item_id", "item").select("user", "item", "rating")
     r = spread(r)
     train, test = random_split(r, [0.8, 0.2], seed)
     return r, train, test

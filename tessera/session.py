@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,18 +59,12 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         df.unpersist()
 
 
-def spread(df: DataFrame, concurrent_fits: int = 1) -> DataFrame:
-    """``df`` over enough partitions to keep the cores busy while it is fitted.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out over the session's number of shuffle partitions.
 
-    Iterative model fitting reads its cached input many times.  When
-    ``concurrent_fits`` fits run at once, each needs only its share of the
-    cores, so the target is ``cores // concurrent_fits`` partitions (at least
-    one).  An input below the target (one large file split, say) is dealt out
-    round-robin once before caching; wider inputs are left as they are, so no
-    shuffle is added at scale.
+    Iterative model fitting reads its cached input many times, so the rows are
+    spread once before caching.  Places and order follow from the rows' values, so
+    a seeded fit sees the same input whatever the layout was.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, cores // max(1, concurrent_fits))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    row = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), row).sortWithinPartitions(row)

@@ -139,3 +139,25 @@ def test_rating_lines_flagged_in_one_pass(spark, odd):
     assert f.filter(F.col("valid") & F.col("line").isNotNull()).count() == 0
     assert rows_equal_multiset(ratings.ratings_parse(spark, odd), p.valid)
     f.unpersist()
+
+
+def test_traffic_revisions_and_date_order(spark, odd):
+    from tessera.plans import flights, ratings
+    from tests.conftest import rows_equal_multiset
+    traffic = flights.airport_traffic(spark, odd).collect()
+    raw = spark.read.parquet(f"{odd}/flights.parquet")
+    origins, dests = ({r[0]: r[1] for r in raw.groupBy(c).count().collect()} for c in ("origin", "dest"))
+    assert {r.airport: (r.n_departures, r.n_arrivals) for r in traffic} == {a: (origins.get(a, 0), dests.get(a, 0)) for a in {*origins, *dests}}
+    latest = {(r.user, r.item): (r.rating, r.ts) for r in ratings.latest_rating_per_pair(spark, odd).collect()}
+    revised = ratings.rating_revisions(spark, odd)
+    assert all(latest[r.user, r.item] == (r.current_rating, r.current_ts) for r in revised.collect())
+    assert revised.count() == ratings.valid_ratings(spark, odd).count() == ratings.item_rating_counts(spark, odd).groupBy().sum("n_ratings").first()[0]
+    assert rows_equal_multiset(flights.flights_in_date_order(spark, odd), flights.typed_flights(spark, odd))
+
+
+def test_shortest_flight_from_an_origin_in_the_data(spark, odd):
+    from tessera.plans import flights
+    raw = spark.read.parquet(f"{odd}/flights.parquet")
+    origin = raw.groupBy("origin").count().orderBy("count", ascending=False).first()[0]
+    want = min(r.distance for r in raw.filter(raw.origin == origin).select("distance").collect() if r.distance is not None)
+    assert want in tuple(flights.shortest_flight_from_origin(spark, odd, origin).first())

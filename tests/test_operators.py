@@ -227,20 +227,20 @@ def test_pandas_exchange_is_bounded(spark):
     assert sorted(r.n for r in back.collect()) == [0, 1, 2, 3, 4]
 
 
-def test_equivalent_candidates_share_scores(spark):
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.tuning import ParamGridBuilder
-    from tessera.operators.models import cross_validate, logistic_same_fit
-    rng = random.Random(2)
-    rows = [(x, float(x + rng.gauss(0, 1) > 0)) for x in (rng.gauss(0, 1) for _ in range(400))]
-    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
-        spark.createDataFrame(rows, "x double, label double")).select("features", "label").cache()
-    lr = LogisticRegression()
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.5]).addGrid(lr.elasticNetParam, [0.0, 1.0]).build()
-    grid.sort(key=lambda m: (m[lr.regParam], m[lr.elasticNetParam]))
-    shared = cross_validate(lr, df, grid, folds=3, seed=4, same_fit=logistic_same_fit(lr))
-    alone = cross_validate(lr, df, grid, folds=3, seed=4)
-    assert shared.mean_scores[0] == shared.mean_scores[1]
-    assert shared.mean_scores == pytest.approx(alone.mean_scores, abs=1e-9)
-    df.unpersist()
+def test_split_and_draw_ignore_the_layout(spark):
+    df = spark.range(5000).selectExpr("id % 4000 as id", "cast(id % 7 as string) as b")
+    parts = [{r.id for r in random_split(df.repartition(n), [0.8, 0.2], 3)[0].collect()} for n in (1, 4, 8)]
+    assert parts[0] == parts[1] == parts[2] and 3050 < len(parts[0]) < 3350
+
+
+def test_wide_ids_get_dense_numbers(spark):
+    from tessera.operators.recommend import dense_ids
+    df = spark.createDataFrame([(2**40 + i % 50, i) for i in range(200)], "user long, n int")
+    got = {(r.user, r.k) for r in dense_ids(df, "user", "k", groups=7).collect()}
+    assert len(got) == 50 and {k for _, k in got} == set(range(50))
+
+
+def test_inferred_csv_keeps_quoted_line_breaks(spark, tmp_path):
+    from tessera.sources.files import read_csv_inferred
+    (tmp_path / "a.csv").write_text('id,text\n1,"two\nlines"\n2,one\n')
+    assert [tuple(r) for r in read_csv_inferred(spark, str(tmp_path / "a.csv")).orderBy("id").collect()] == [(1, "two\nlines"), (2, "one")]

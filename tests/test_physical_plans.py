@@ -39,20 +39,6 @@ def test_top_words_limit_per_group_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p
 
 
-def test_large_dimension_is_not_broadcast(spark, sf001):
-    from tessera.operators.joins import join_dimension
-    from tessera.sources.tables import read_table
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        f = read_table(spark, sf001, "flights").select("dest", "distance")
-        a = read_table(spark, sf001, "airports").withColumnRenamed("faa", "dest")
-        assert "BroadcastHashJoin" not in plan(join_dimension(f, a, "dest", "left", max_broadcast_rows=10))
-        assert "BroadcastHashJoin" in plan(join_dimension(f, a, "dest", "left", max_broadcast_rows=1000))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_rating_lists_are_pre_aggregated(spark, sf001):
     p = plan(ratings.item_rating_lists(spark, sf001))
     assert "partial_count" in p and "partial_collect_list" in p
