@@ -46,7 +46,7 @@ def fit_kmeans_each(
         models = list(pool.map(fit, tasks))
     best: dict[int, tuple[float, int, KMeansModel]] = {}
     for (k, s), m in zip(tasks, models):
-        cand = (m.summary.trainingCost, s, m)
+        cand = (float(f"{m.summary.trainingCost:.9e}"), s, m)  # sums differ in their last digits from run to run
         if k not in best or cand[:2] < best[k][:2]:
             best[k] = cand
     return {k: v[2] for k, v in best.items()}
@@ -59,8 +59,8 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int, max_it
 
 
 def centres_of(model: KMeansModel) -> list[tuple[float, ...]]:
-    """The centres of a fitted model as tuples of floats (k points, bounded by k)."""
-    return [tuple(float(v) for v in c) for c in model.clusterCenters()]
+    """The centres of a fitted model as tuples of floats, in order of their coordinates (k points, bounded by k)."""
+    return sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
 
 
 def nearest_centre(cols: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
