@@ -170,7 +170,9 @@ def reject_outliers(docs: DataFrame, tail: float = 1e-6, steps: int = 6, min_gro
                    F.first("size").alias("members")))
     # A group tighter than the smallest meaningful spread is judged by that spread.
     limit = F.greatest(F.col("limit"), F.lit(chi_square(1 - tail, n)))
-    judged = vectors.drop("size").join(state.join(limits, "group"), "group", "left")
+    # Stored, so that the join below meets a small table and can split the rows of large groups.
+    bounds = stored(state.join(limits, "group"), "group-limits")
+    judged = vectors.drop("size").join(bounds, "group", "left")
     inside = F.coalesce((F.col("members") < 20) | (distance(n) <= limit), F.lit(True))
     return judged.select("doc_id", *STATS, "base_failed", (~F.col("base_failed") & inside).alias("kept"),
                          distance(n).alias("distance"), "lang", "source")
