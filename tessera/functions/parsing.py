@@ -47,11 +47,6 @@ def finite_double_from_text(c: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-def trim_chars(c: str | Column, chars: str) -> Column:
-    """Remove any of ``chars`` from both ends of the text."""
-    return F.btrim(_col(c), F.lit(chars))
-
-
 def trimmed_fields(c: str | Column, sep: str, chars: str) -> Column:
     """The fields of a line split at every ``sep`` (a regular expression), each trimmed of ``chars``.
 

@@ -24,7 +24,7 @@ def fit_kmeans_each(
     seed: int,
     max_iter: int = 100,
     restarts: int = 10,
-    parallelism: int = 8,
+    parallelism: int = 4,
 ) -> dict[int, KMeansModel]:
     """For each k in ``ks``, fit k-means on the numeric columns ``cols``; the best of ``restarts`` fits.
 
@@ -32,7 +32,7 @@ def fit_kmeans_each(
     depends on the start.  Each k is fitted with seeds ``seed, seed + 1, ...``
     and the fit with the least training cost is kept (ties to the lower seed),
     so the result is fixed by ``seed``.  All fits are independent Spark jobs,
-    submitted from one thread pool so they share the executors; the caller
+    ``parallelism`` at a time, each holding its own cached vectors; the caller
     should cache ``points``.
     """
     vec = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(points).select("__features")
@@ -53,7 +53,7 @@ def fit_kmeans_each(
 
 
 def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int, seed: int, max_iter: int = 100,
-               restarts: int = 10, parallelism: int = 8) -> KMeansModel:
+               restarts: int = 10, parallelism: int = 4) -> KMeansModel:
     """k-means for one k; see ``fit_kmeans_each``."""
     return fit_kmeans_each(points, cols, [k], seed, max_iter, restarts, parallelism)[k]
 

@@ -72,8 +72,8 @@ def flights_in_date_order(spark: SparkSession, root: str) -> DataFrame:
 def flights_gzip_csv_read(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
     """Export raw flights as gzip CSV files with headers, then read them through one pattern.
 
-    A gzip file is read by one task, so by default there are as many files as
-    cores (at least 8).
+    A gzip file is read by one task, so by default there are at least as many
+    files as cores (and 8), and more for tables of many records.
     """
     path = run_folder(spark, "flights_csv") + "/flights"
     n = n_files or max(8, spark.sparkContext.defaultParallelism)

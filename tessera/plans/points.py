@@ -18,8 +18,6 @@ SEED = 1
 MAX_ITER = 100
 BEST_K = 15
 SWEEP = [13, 14, 15, 16]
-# k-means restarts fitted at once.
-RESTART_FITS = 16
 
 
 @dataclass
@@ -78,11 +76,11 @@ def wssse(points: DataFrame, centres) -> float:
     return float(_assign(points, centres).agg(F.sum("distance_sq")).first()[0])
 
 
-def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None) -> DataFrame:
-    """Within-cluster sum of squared errors of a k-means fit for each k."""
+def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None, restarts: int = 10, parallelism: int = 4) -> DataFrame:
+    """Within-cluster sum of squared errors of the best of ``restarts`` k-means fits for each k."""
     pts = spread(parsed_points(spark, root).valid)
     with cached(pts):
-        models = fit_kmeans_each(pts, ["col1", "col2"], ks or SWEEP, SEED, MAX_ITER, parallelism=RESTART_FITS)
+        models = fit_kmeans_each(pts, ["col1", "col2"], ks or SWEEP, SEED, MAX_ITER, restarts, parallelism)
         rows = [(k, wssse(pts, centres_of(m))) for k, m in sorted(models.items())]
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("wssse", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
@@ -90,7 +88,7 @@ def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None) ->
 
 def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list[tuple[float, ...]]:
     """Centres of the best seeded k-means fit on ``pts``."""
-    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER, parallelism=RESTART_FITS))
+    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER))
 
 
 def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.text import all_but_last_joined, first_token, last_token, split_every_space
 from tessera.sources.tables import read_table
@@ -31,19 +30,6 @@ def clean_voter_names(spark: SparkSession, root: str) -> DataFrame:
     return name_parts(read_table(spark, root, "voters"))
 
 
-def first_and_middle_udf():
-    """The same first-plus-middle name as a Python UDF (Arrow-batched), for comparison only.
-
-    ``all_but_last_joined`` computes it on the JVM and is what jobs use.
-    """
-
-    @F.udf(returnType=T.StringType(), useArrow=True)
-    def first_and_middle(names):
-        return None if names is None else " ".join(list(names)[:-1])
-
-    return first_and_middle
-
-
 def voter_title_values(spark: SparkSession, root: str, seed: int = 3) -> DataFrame:
     """A uniform draw for council members, 2 for the mayor, 0 for every other or missing title."""
     v = named(read_table(spark, root, "voters"))

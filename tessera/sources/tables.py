@@ -1,9 +1,8 @@
 """Raw input tables and their declared schemas.
 
 Every raw table is one Parquet dataset ``<root>/<name>.parquet``.  Readers
-declare the schema instead of inferring it: a declared schema validates the
-input and lets the scan skip schema discovery; unused columns are pruned by
-Catalyst before the scan.
+declare the schema and refuse a table that lacks one of its columns; unused
+columns are pruned by Catalyst before the scan.
 """
 
 from __future__ import annotations
@@ -129,9 +128,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` below ``root`` with its declared schema."""
-    reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    """Read raw table ``name`` below ``root`` with its declared schema.
+
+    Spark would fill a column that the files lack with NULLs, so a missing one is an error here.
+    """
+    path, schema = table_path(root, name), SCHEMAS.get(name)
+    found = spark.read.parquet(path)
+    if schema is None:
+        return found
+    missing = [c for c in schema.names if c not in found.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)

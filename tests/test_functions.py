@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import hashed_counts
 from tessera.functions.parsing import finite_double_from_text, int_from_text, long_from_text
 from tessera.functions.text import all_but_last_joined, first_token, last_token, split_every_space, words
-from tessera.plans.voters import first_and_middle_udf
 
 
 def _one_col(spark, values, typ="string"):
@@ -44,7 +43,7 @@ def test_name_parts_keep_empty_tokens(spark):
     df = _one_col(spark, names)
     t = split_every_space("x")
     rows = df.select("x", first_token(t).alias("f"), last_token(t).alias("l"),
-                     all_but_last_joined(t).alias("fm"), first_and_middle_udf()(t).alias("udf")).collect()
+                     all_but_last_joined(t).alias("fm")).collect()
     got = {r.x: (r.f, r.l, r.fm) for r in rows}
     assert got["Ann  Lee "] == ("Ann", "", "Ann  Lee")
     assert got["Jo\tAnn Smith"] == ("Jo", "Smith", "Jo Ann")
@@ -52,7 +51,6 @@ def test_name_parts_keep_empty_tokens(spark):
     assert got[""] == ("", "", "")
     assert got["Zoë Ñúñez"] == ("Zoë", "Ñúñez", "Zoë")
     assert got["a\u000bb"] == ("a", "b", "a")
-    assert all(r.fm == r.udf for r in rows)
 
 
 def test_words_split_on_ascii_blanks_only(spark):

@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import flights, late_arrival, listings, mail, points, ratings, sms, voters
+from tessera.plans import departures, flights, late_arrival, listings, mail, points, ratings, sms, voters
 from tessera.session import checkpoint_root
-from tessera.sources import files
+from tessera.sources import files, tables
 from tessera.sources.tables import read_table
 from tests.conftest import rows_equal_multiset
 
@@ -161,3 +161,40 @@ def test_shortest_flight_from_an_origin_in_the_data(spark, odd):
     origin = raw.groupBy("origin").count().orderBy("count", ascending=False).first()[0]
     want = min(r.distance for r in raw.filter(raw.origin == origin).select("distance").collect() if r.distance is not None)
     assert want in tuple(flights.shortest_flight_from_origin(spark, odd, origin).first())
+
+
+def test_late_arrival_table_of_hand_made_rows(spark, tmp_path, capfd):
+    flight = {"year": 2014, "month": 3, "day": 1, "dep_time": "900", "dep_delay": "5", "arr_time": "1000", "arr_delay": "1",
+              "carrier": "AA", "tailnum": "N1", "flight": 7, "origin": "SEA", "dest": "PDX", "air_time": "40",
+              "distance": 129, "hour": "9", "minute": "0"}
+    rows = [flight, flight, flight | {"arr_delay": "0"}, flight | {"arr_delay": "NA"}, flight | {"tailnum": "N2"},
+            flight | {"tailnum": "n1"}]
+    spark.createDataFrame([tuple(r.values()) for r in rows], tables.FLIGHTS_SCHEMA).write.parquet(f"{tmp_path}/flights.parquet")
+    planes = [{"tailnum": "N1", "year": "2016"}, {"tailnum": "N2", "year": "NA"}]
+    (spark.createDataFrame([tuple(p.get(c) for c in tables.PLANES_SCHEMA.names) for p in planes], tables.PLANES_SCHEMA)
+     .write.parquet(f"{tmp_path}/planes.parquet"))
+    got = late_arrival.late_arrival_table(spark, str(tmp_path)).collect()
+    assert sorted((r.tailnum, r.arr_delay, r.plane_year, r.plane_age, r.label) for r in got) == [
+        ("N1", 0, 2016, -2, 0), ("N1", 1, 2016, -2, 1), ("N1", 1, 2016, -2, 1)]
+    report = capfd.readouterr().err
+    assert "joined: 6 rows" in report and "complete: 3 rows" in report
+
+
+def test_departures_and_noon_rule_of_hand_made_rows(spark, tmp_path):
+    names = ["mon", "dom", "dow", "carrier", "flight", "org", "mile", "depart", "duration", "delay"]
+    rows = [(1, 2, 3, "AA", 9, "SEA", 100, 12.0, 60, 15), (1, 2, 3, "AA", None, "SEA", 1, 11.5, 60, 14),
+            (1, 2, 3, "AA", 9, "SEA", 100, 13.0, 60, None), (1, 2, 3, "UA", 9, "SEA", 100, 8.0, 60, 40)]
+    schema = tables.DEPARTURES_SCHEMA
+    spark.createDataFrame([tuple(dict(zip(names, r))[c] for c in schema.names) for r in rows], schema).write.parquet(
+        f"{tmp_path}/departures.parquet")
+    got = departures.departures_prepare(spark, str(tmp_path))
+    assert "flight" not in got.columns and "mile" not in got.columns
+    assert sorted((r.depart, r.km, r.label) for r in got.collect()) == [(8.0, 161.0, 1), (11.5, 2.0, 0), (12.0, 161.0, 1)]
+    r = departures.delay_rule_report(spark, str(tmp_path)).first()
+    assert (r.tn, r.tp, r.fn, r.fp) == (1, 1, 1, 0) and r.auc == 0.5
+
+
+def test_table_without_a_declared_column_is_refused(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/sms.parquet")
+    with pytest.raises(ValueError, match="text, label"):
+        read_table(spark, str(tmp_path), "sms")

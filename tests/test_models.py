@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import departures, late_arrival, mail, points, ratings
@@ -100,6 +101,22 @@ def test_tree_fits_when_a_category_outnumbers_the_bins(spark, sf001):
     wide = p.withColumn("org", F.concat("org", F.col("dom").cast("string")))
     assert wide.select("org").distinct().count() > 32
     train, test = departures.split(wide)
-    fitted = departures.FittedDelayModel("decision_tree", train, test, folds=2)
+    fitted = departures.FittedDelayModel("decision_tree", *departures.encoded(departures.tree_encoding, train, test, folds=2), folds=2)
     assert fitted.clf.getMaxBins() == 32
     assert 0.5 < fitted.test_auc <= 1.0
+
+
+@pytest.mark.parametrize("job, least", [(departures.delay_tree_bucketed_cv, 0.70), (departures.delay_gbt_cv, 0.72),
+                                        (departures.delay_forest_cv, 0.72)])
+def test_other_delay_models_meet_their_bars(spark, sf001, job, least):
+    r = job(spark, sf001).first()
+    assert r.n_train + r.n_test == departures.prepared(spark, sf001).count()
+    assert r.test_auc >= least
+
+
+def test_one_category_has_no_slots(spark):
+    rows = [("AA", "SEA", 1, 10 * i, i, i % 2) for i in range(6)] + [("AA", "PDX", 2, 5, 3, 1)]
+    t = spark.createDataFrame(rows, "carrier string, dest string, month int, air_time int, plane_age int, label int")
+    train, later = late_arrival.encode(t, t.withColumn("carrier", F.lit("ZZ")))
+    assert [list(r.features) for r in train.collect()] == [[r[2], r[3], float(r[1] == "SEA"), r[4]] for r in rows]
+    assert later.count() == 7 and late_arrival.logistic().fit(train).coefficients.size == 4

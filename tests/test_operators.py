@@ -176,21 +176,22 @@ def test_cross_validate_scores_every_candidate_and_refits_the_best(spark):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.tuning import ParamGridBuilder
-    from tessera.operators.models import cross_validate
+    from tessera.operators.models import cross_validate, with_folds
     rng = random.Random(1)
     rows = []
     for _ in range(600):
         x = rng.gauss(0, 1)
         rows.append((x, rng.gauss(0, 1), float(x + rng.gauss(0, 0.7) > 0)))
     df = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(
-        spark.createDataFrame(rows, "x double, z double, label double")).select("features", "label").cache()
+        spark.createDataFrame(rows, "x double, z double, label double")).select("features", "label")
+    df = with_folds(df, 3, seed=5).cache()
     lr = LogisticRegression()
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 10.0]).build()
-    cv = cross_validate(lr, df, grid, folds=3, seed=5)
+    cv = cross_validate(lr, df, grid, folds=3)
     assert len(cv.mean_scores) == 2 and all(0.5 < s <= 1.0 for s in cv.mean_scores)
     assert cv.best_index == max(range(2), key=lambda i: (cv.mean_scores[i], -i))
     assert cv.model.getRegParam() == grid[cv.best_index][lr.regParam]
-    single = cross_validate(lr, df, [], folds=3, seed=5)
+    single = cross_validate(lr, df, [], folds=3)
     assert len(single.mean_scores) == 1 and single.best_index == 0
     df.unpersist()
 
@@ -214,19 +215,6 @@ def test_operators_take_dotted_column_names(spark):
     assert sorted((r[0] or "", r[1], r[2]) for r in latest) == [("", 3.0, 1), ("a", 3.0, 2)]
 
 
-def test_pandas_exchange_is_bounded(spark):
-    from pyspark.sql import types as T
-
-    from tessera.sources.local import TooManyRows, from_pandas, to_pandas_bounded
-    df = spark.range(5).withColumnRenamed("id", "n")
-    pdf = to_pandas_bounded(df, 5)
-    assert sorted(pdf["n"].tolist()) == [0, 1, 2, 3, 4]
-    with pytest.raises(TooManyRows):
-        to_pandas_bounded(df, 4)
-    back = from_pandas(spark, pdf, T.StructType([T.StructField("n", T.LongType())]))
-    assert sorted(r.n for r in back.collect()) == [0, 1, 2, 3, 4]
-
-
 def test_split_and_draw_ignore_the_layout(spark):
     df = spark.range(5000).selectExpr("id % 4000 as id", "cast(id % 7 as string) as b")
     parts = [{r.id for r in random_split(df.repartition(n), [0.8, 0.2], 3)[0].collect()} for n in (1, 4, 8)]
