@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -26,6 +26,8 @@ WORDS = MINIMA * BITS // 64
 SMALL_BUCKET = 16
 #: Holders of a rare shingle that all its others are compared with first.
 SHINGLE_HUBS = 4
+#: Counters that tell rare shingles from common ones; a power of two.
+COUNTERS = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher) -> list[np.ndarray]:
@@ -114,33 +116,57 @@ def ordered(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def holder_levels(sets: DataFrame) -> np.ndarray:
+    """How common shingles are, in eighths of a power of two, by a fixed number of counters.
+
+    Shingles that share a counter count together, so the table has ``COUNTERS`` bytes for any corpus.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, n = np.unique(batch.column("shingles").flatten().to_numpy() & (COUNTERS - 1), return_counts=True)
+            yield pa.record_batch([pa.array(slots), pa.array(n)], ["slot", "n"])
+
+    counts = sets.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1")
+    counts = counts.select(F.col("slot").cast("int"), F.least(F.floor(8 * F.log2("n")), F.lit(255)).cast("short").alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[counts["slot"].to_numpy()] = counts["level"].to_numpy()
+    return levels
+
+
 def rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The shingles of each member that decide whether it can be similar to another, by prefix filtering.
 
-    With shingles ordered from rare to common, two sets that are similar enough share one
+    With shingles in one order for all sets, two sets that are similar enough share one
     among the first of each; how many must be looked at follows from the sets' sizes, as
-    all shingles they share come from the first shared one on.
+    all shingles they share come from the first shared one on.  Any order gives the same
+    links; rare ones come first, so that few sets meet.
     """
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SubstringHasher(42, fold_case=True)
         for rows, data, bounds in text_blocks(batches):
             sets = shingle_sets(data, bounds, hasher)
-            at = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            yield pa.record_batch([rows.column("rep").take(at), rows.column("component").take(at), pa.array(np.repeat(sizes, sizes)),
-                                   pa.array(np.concatenate(sets).view(np.int64))], ["rep", "component", "n", "shingle"])
+            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.record_batch([rows.column("rep"), rows.column("component"), lists], ["rep", "component", "shingles"])
 
     texts = members.join(docs.withColumnRenamed("doc_id", "rep"), "rep").dropDuplicates(["rep"])
-    shingles = stored(texts.mapInArrow(explode, "rep long, component long, n long, shingle long"), "shingles")
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
-    own = Window.partitionBy("rep")
-    alone = F.col("n") - F.count("*").over(own)  # shingles of no other member come first
-    ranked = (shingles.join(stored(counts.filter("holders > 1"), "shingle-counts"), "shingle")
-              .withColumn("place", alone + F.row_number().over(own.orderBy("holders", "shingle"))))
-    reach = lambda share: F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1
-    first = stored(ranked.filter((F.col("place") <= reach(percent / 100)) & (F.col("low") < F.col("high")))
-                   .withColumn("short", F.col("place") <= reach(2 * percent / (100 + percent))), "rare-shingles")
-    return first
+    sets = stored(texts.mapInArrow(gather, "rep long, component long, shingles array<long>"), "shingle-sets")
+    levels = holder_levels(sets)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rep, component, shingles in zip(*(batch.column(c) for c in ("rep", "component", "shingles"))):
+                own = shingles.values.to_numpy()
+                n = len(own)
+                reach = n - -(-n * percent // 100) + 1
+                own = own[np.lexsort((own, levels[own & (COUNTERS - 1)]))[:reach]]
+                yield pa.record_batch([pa.repeat(rep, reach), pa.repeat(component, reach), pa.repeat(pa.scalar(n, pa.int64()), reach),
+                                       pa.array(np.arange(1, reach + 1)), pa.array(own)], ["rep", "component", "n", "place", "shingle"])
+
+    rows = stored(sets.mapInArrow(first, "rep long, component long, n long, place long, shingle long"), "first-shingles")
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    short = F.col("n") - F.ceil(F.col("n") * (2 * percent / (100 + percent)) - 1e-9) + 1
+    return stored(rows.join(shared.select("shingle"), "shingle").withColumn("short", F.col("place") <= short), "rare-shingles")
 
 
 def hub_pairs(rare: DataFrame) -> DataFrame:
