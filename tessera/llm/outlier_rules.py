@@ -28,6 +28,8 @@ SYMBOLS = b"#*$%&|<>"
 FEATURES = {"log_words": 0.5, "log_word_chars": 0.1, "symbol_share": 0.1, "dup_line_share": 0.15, "repeat_share": 0.15}
 CENTRAL = 0.75
 BINS = 16
+#: Parts over which the rows of each group are dealt, so that many tasks share a large one.
+PARTS = 64
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -112,12 +114,17 @@ def robust_start(vectors: DataFrame) -> DataFrame:
     return rows.select("group", F.col("r.mid").alias("center"), diagonal.alias("precision"))
 
 
+def with_estimate(vectors: DataFrame, state: DataFrame) -> DataFrame:
+    """Vectors beside their group's estimate, each group dealt over its parts."""
+    return vectors.join(state.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))), ["group", "part"])
+
+
 def concentrate(vectors: DataFrame, state: DataFrame) -> DataFrame:
     """One concentration step: the estimate over the most central share under ``state``."""
     n = len(FEATURES)
     pairs = [(i, j) for i in range(n) for j in range(i, n)]
     x = F.col("x")
-    sums = (vectors.join(state, "group").groupBy("group", distance_bin(distance(n)).alias("bin"))
+    sums = (with_estimate(vectors, state).groupBy("group", distance_bin(distance(n)).alias("bin"))
             .agg(F.count("*").alias("n"), F.array(*[F.sum(x[i]) for i in range(n)]).alias("s"),
                  F.array(*[F.sum(x[i] * x[j]) for i, j in pairs]).alias("ss")))
     floor = np.diag(np.square(list(FEATURES.values())))
@@ -156,13 +163,14 @@ def reject_outliers(docs: DataFrame, tail: float = 1e-6, steps: int = 6, min_gro
     sizes = stats.filter("not base_failed").groupBy(own.alias("group")).agg(F.count("*").alias("size"))
     vectors = (stats.withColumns({"group": own, "x": F.array(*features())}).join(sizes, "group", "left")
                .withColumn("group", F.when(F.col("size") >= min_group, F.col("group")).otherwise(name(F.col("lang")))))
-    fit = vectors.filter("not base_failed").select("group", "x")
+    part = F.pmod(F.xxhash64("doc_id", "x"), F.lit(PARTS)).cast("int")
+    fit = stored(vectors.filter("not base_failed").select("group", part.alias("part"), "x"), "outlier-vectors")
     state = robust_start(fit)
     for _ in range(steps):
         state = concentrate(fit, state)
     state = stored(state, "group-estimates")
     n = len(FEATURES)
-    counts = fit.join(state, "group").groupBy("group", distance_bin(distance(n)).alias("bin")).count()
+    counts = with_estimate(fit, state).groupBy("group", distance_bin(distance(n)).alias("bin")).count()
     size = F.sum("count").over(Window.partitionBy("group"))
     limits = (counts.withColumns({"share": F.sum("count").over(Window.partitionBy("group").orderBy("bin")) / size, "size": size})
               .filter(F.col("share") >= CENTRAL).groupBy("group")
