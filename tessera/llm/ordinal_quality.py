@@ -15,33 +15,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.frames import documents, fresh
-from tessera.llm.text_arrays import SPACES, SubstringHasher, lookup, runs, text_blocks
+from tessera.llm.text_arrays import SPACES, SubstringHasher, lookup, mix, runs, text_blocks
 
-SLOT_BITS = 18
+SLOT_BITS = 20
+#: Bytes of a longer word's beginnings, by which rare forms of one stem share what is learnt.
+BEGINNINGS = (4, 6, 8)
 
 
 def token_slots(data: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature slots of each text, and the index of each text's first one.
 
-    Features are letter runs (A-Z lowered), runs of other marks, and coarse shares of
-    repeated tokens and of capitals.
+    Features are letter runs (A-Z lowered) and their beginnings, runs of other marks, and
+    coarse shares of repeated tokens and of capitals.
     """
     letters = lookup(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))[data]
     marks = ~letters & ~lookup(SPACES)[data]
     prefixes = hasher.prefixes(data)
-    keys, n_tokens = [], np.zeros(len(bounds) - 1, np.int64)
+    keys, n_tokens, stems = [], np.zeros(len(bounds) - 1, np.int64), []
     for inside in (letters, marks):
         starts, ends, first = runs(inside, bounds)
         slots = hasher.spans(prefixes, starts, ends) >> np.uint64(64 - SLOT_BITS)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
         n_tokens += np.diff(first)
         keys.append(owner << SLOT_BITS | slots.astype(np.int64))
+        for n in BEGINNINGS if inside is letters else ():
+            longer = ends - starts > n
+            slots = mix(hasher.spans(prefixes, starts[longer], starts[longer] + n) + np.uint64(n)) >> np.uint64(64 - SLOT_BITS)
+            stems.append(np.unique(owner[longer] << SLOT_BITS | slots.astype(np.int64)))
     keys = np.unique(np.concatenate(keys))
     distinct = np.bincount(keys >> SLOT_BITS, minlength=len(n_tokens))
     capitals = np.concatenate([[0], np.cumsum((data >= 65) & (data < 91))])
     share = np.diff(capitals[bounds]) / np.maximum(np.diff(bounds), 1)
     extra = [np.minimum(10 * distinct // np.maximum(n_tokens, 1), 10), 11 + np.minimum(10 * share, 10).astype(np.int64)]
-    keys = np.sort(np.concatenate([keys, *(np.arange(len(n_tokens)) << SLOT_BITS | e for e in extra)]))
+    keys = np.unique(np.concatenate([keys, *stems, *(np.arange(len(n_tokens)) << SLOT_BITS | e for e in extra)]))
     return (keys & (1 << SLOT_BITS) - 1).astype(np.int32), np.searchsorted(keys >> SLOT_BITS, np.arange(len(bounds)))
 
 
@@ -64,23 +70,32 @@ class OrdinalModel:
 
 def fit_ordinal(slots: np.ndarray, first: np.ndarray, grades: np.ndarray, n_grades: int,
                 steps: int = 150, rate: float = 0.05, penalty: float = 1e-3,
-                min_share: float = 0.005) -> OrdinalModel:
+                min_texts: int = 3) -> OrdinalModel:
     """Maximise the penalised cumulative-link likelihood by full-batch gradient steps.
 
-    Features in fewer than three texts, or in less than ``min_share`` of them, get no
-    weight.  Thresholds stay ordered: the first is free and the gaps are exponentials.
+    Features in fewer than ``min_texts`` texts get no weight; the bound does not grow with
+    the number of texts, so words of rare languages count in any corpus.  Thresholds stay
+    ordered: the first is free and the gaps are exponentials.
     """
-    size = 1 << SLOT_BITS
-    common = np.bincount(slots, minlength=size) >= max(3, min_share * len(grades))
-    owner = np.repeat(np.arange(len(grades)), np.diff(first))[common[slots]]
-    slots = slots[common[slots]]
+    common = np.bincount(slots, minlength=1 << SLOT_BITS) >= min_texts
+    used = np.flatnonzero(common)
+    size = len(used)
+    inside = common[slots]
+    owner = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(first))[inside]
+    slots = (np.cumsum(common, dtype=np.int32) - 1)[slots[inside]]
+    # Sums per text and per feature run over neighbours: entries by text, and their texts by feature.
+    filled, text_starts = np.unique(owner, return_index=True)
+    owner = owner[np.argsort(slots, kind="stable")]
+    slot_starts = np.searchsorted(np.sort(slots), np.arange(size, dtype=np.int32))
     theta = np.concatenate([np.zeros(size), [-1.0], np.zeros(n_grades - 2)])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     n = max(len(grades), 1)
     for step in range(1, steps + 1):
         gaps = np.exp(theta[size + 1:])
         cuts = theta[size] + np.concatenate([[0], np.cumsum(gaps)])
-        score = np.bincount(owner, theta[slots], minlength=len(grades))
+        score = np.zeros(len(grades))
+        if size:
+            score[filled] = np.add.reduceat(theta[slots], text_starts)
         up = np.concatenate([np.ones((len(grades), 1)), sigmoid(score[:, None] - cuts), np.zeros((len(grades), 1))], 1)
         rows = np.arange(len(grades))
         low, high = up[rows, grades], up[rows, grades + 1]  # P(grade >= own), P(grade > own)
@@ -92,13 +107,16 @@ def fit_ordinal(slots: np.ndarray, first: np.ndarray, grades: np.ndarray, n_grad
         np.add.at(d_cut, grades + 1, -d_high / n)
         d_cut = d_cut[1:-1]
         tails = np.cumsum(d_cut[::-1])[::-1]
-        gradient = np.concatenate([np.bincount(slots, d_score[owner], minlength=size) + penalty * theta[:size],
+        pull = np.add.reduceat(d_score[owner], slot_starts) if size else np.zeros(0)
+        gradient = np.concatenate([pull + penalty * theta[:size],
                                    tails[:1], tails[1:] * gaps])
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient ** 2 - square)
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     gaps = np.exp(theta[size + 1:])
-    return OrdinalModel(theta[:size].astype(np.float32), theta[size] + np.concatenate([[0], np.cumsum(gaps)]))
+    weights = np.zeros(1 << SLOT_BITS, np.float32)
+    weights[used] = theta[:size]
+    return OrdinalModel(weights, theta[size] + np.concatenate([[0], np.cumsum(gaps)]))
 
 
 def train(docs: DataFrame, grades: DataFrame, n_grades: int, max_rows: int = 20_000) -> OrdinalModel:

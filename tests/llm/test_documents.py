@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from tessera.llm import (decontamination, line_dedup, minhash, ordinal_quality, outlier_rules, packing, recompression,
                          substring_dedup)
 from tessera.llm.components import components
+from tessera.llm.text_arrays import SubstringHasher, text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, Line string, drops int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -160,6 +162,22 @@ def test_classifier_on_held_out_labels(spark, sf001):
     scored = ordinal_quality.score(docs.select("doc_id", "text"), model).join(grades.filter(held_out), "doc_id")
     kept = {r.grade: r.kept for r in scored.groupBy("grade").agg(F.avg((F.col("top_chance") >= 0.5).cast("int")).alias("kept")).collect()}
     assert kept[2] > 0.97 and kept[1] < 0.2 and kept[0] < 0.4
+    worst = scored.filter("grade = 0").join(docs.select("doc_id", "lang"), "doc_id").groupBy("lang")
+    kept = {r.lang: r.kept for r in worst.agg(F.avg((F.col("top_chance") >= 0.5).cast("int")).alias("kept")).collect()}
+    assert kept["en"] < 0.05 and kept["de"] < 0.5 and kept["fr"] < 0.5
+
+
+def test_rare_stems_lower_the_grade():
+    # Made-up words: 12 of 3,000 texts hold one of a stem, each with another ending.
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(200)]
+    say = lambda *more: " ".join([*rng.choices(vocabulary, k=20), *more])
+    texts = [say(f"zorblimp{'abcdefghijkl'[i]}") if i < 12 else say() for i in range(3000)] + [say("zorblimpz"), say()]
+    _, data, bounds = next(text_blocks([pa.record_batch([pa.array(texts)], ["text"])]))
+    slots, first = ordinal_quality.token_slots(data, bounds, SubstringHasher(3, fold_case=True))
+    model = ordinal_quality.fit_ordinal(slots[:first[3000]], first[:3001], np.array([0] * 12 + [2] * 2988), 3)
+    marked, plain = model.above(slots, first)[3000:, -1]
+    assert marked < plain - 0.2
 
 
 def test_outlier_statistics_and_verdicts(docs, texts):
