@@ -4,7 +4,8 @@ Every text gets a vector of transformed statistics.  Per language and source, th
 centre and covariance of the most central three quarters of the texts are found by
 concentration steps, each one pass over all vectors with sums per group and distance
 bin, so that a group of any size needs no task of its own.  Texts too far from their
-group's centre, by Mahalanobis distance, are rejected.
+group's centre, by Mahalanobis distance, are rejected.  Groups too small for an estimate
+are judged by that of all texts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ CENTRAL = 0.75
 BINS = 16
 #: Parts over which the rows of each group are dealt, so that many tasks share a large one.
 PARTS = 64
+#: Texts that an estimate needs, and the group of all texts, which judges those of smaller groups.
+MIN_TEXTS = 20
+EVERYTHING = "all"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -150,8 +154,10 @@ def reject_outliers(docs: DataFrame, tail: float = 1e-6, steps: int = 6, min_gro
     The base rule fails texts under 10 words and those with more than 20 % of their
     words in five-word windows that occur again.  The others are compared with their
     language and source; sources with fewer than ``min_group`` such texts in a
-    language are taken together, and a group that stays under 20 texts is kept whole.
-    ``tail`` is the share of a normal population that would be rejected.
+    language are taken together, and a group that stays under 20 texts is compared with
+    all languages together.  Only where the whole table has fewer is there nothing to
+    compare with, and all are kept.  ``tail`` is the share of a normal population that
+    would be rejected.
 
     A null text has no words and fails.  Null languages and sources are values of
     their own.  Repeated rows are judged alike.  An empty table stays empty.
@@ -160,11 +166,15 @@ def reject_outliers(docs: DataFrame, tail: float = 1e-6, steps: int = 6, min_gro
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "text-statistics")
     name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("null"))
     own = F.concat_ws("\n", name(F.col("lang")), name(F.col("source")))
-    sizes = stats.filter("not base_failed").groupBy(own.alias("group")).agg(F.count("*").alias("size"))
-    vectors = (stats.withColumns({"group": own, "x": F.array(*features())}).join(sizes, "group", "left")
-               .withColumn("group", F.when(F.col("size") >= min_group, F.col("group")).otherwise(name(F.col("lang")))))
+    passed = F.count_if(~F.col("base_failed"))
+    sizes = (stats.groupBy(own.alias("own"), name(F.col("lang")).alias("language")).agg(passed.alias("size"))
+             .select("own", "size", F.when(F.col("size") >= min_group, F.col("own")).otherwise(F.col("language")).alias("group")))
+    large = sizes.groupBy("group").agg(F.sum("size").alias("total")).filter(F.col("total") >= MIN_TEXTS)
+    groups = sizes.join(large, "group", "left").select("own", F.when(F.col("total").isNull(), EVERYTHING).otherwise(F.col("group")).alias("group"))
+    vectors = stats.withColumns({"own": own, "x": F.array(*features())}).join(groups, "own").drop("own")
     part = F.pmod(F.xxhash64("doc_id", "x"), F.lit(PARTS)).cast("int")
-    fit = stored(vectors.filter("not base_failed").select("group", part.alias("part"), "x"), "outlier-vectors")
+    every = F.explode(F.array_distinct(F.array(F.col("group"), F.lit(EVERYTHING))))
+    fit = stored(vectors.filter("not base_failed").select(every.alias("group"), part.alias("part"), "x"), "outlier-vectors")
     state = robust_start(fit)
     for _ in range(steps):
         state = concentrate(fit, state)
@@ -180,8 +190,8 @@ def reject_outliers(docs: DataFrame, tail: float = 1e-6, steps: int = 6, min_gro
     limit = F.greatest(F.col("limit"), F.lit(chi_square(1 - tail, n)))
     # Stored, so that the join below meets a small table and can split the rows of large groups.
     bounds = stored(state.join(limits, "group"), "group-limits")
-    judged = vectors.drop("size").join(bounds, "group", "left")
-    inside = F.coalesce((F.col("members") < 20) | (distance(n) <= limit), F.lit(True))
+    judged = vectors.join(bounds, "group", "left")
+    inside = F.coalesce((F.col("members") < MIN_TEXTS) | (distance(n) <= limit), F.lit(True))
     return judged.select("doc_id", *STATS, "base_failed", (~F.col("base_failed") & inside).alias("kept"),
                          distance(n).alias("distance"), "lang", "source")
 

@@ -193,6 +193,16 @@ def test_outlier_statistics_and_verdicts(docs, texts):
         assert got[i].base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w))
 
 
+def test_small_languages_are_judged_by_all_texts(spark):
+    # Made-up words; the last text of each small language is deliberately full of symbols.
+    rng = random.Random(3)
+    say = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) for _ in range(rng.randint(40, 120)))
+    rows = [(i, say(), "en", "s") for i in range(300)]
+    rows += [(1000 + i, say() if i % 5 < 4 else re.sub("[a-d]", "#", say()), "xx" if i < 5 else None, "s") for i in range(10)]
+    got = outlier_rules.reject_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(got) == 310 and {r.doc_id for r in got if not r.kept} == {1004, 1009}
+
+
 @pytest.mark.parametrize("job", [line_dedup.drop_shared_lines, minhash.near_duplicates, recompression.remove_seen_windows,
                                  substring_dedup.remove_repeats, packing.pack, outlier_rules.reject_outliers])
 def test_empty_tables(docs, job):
