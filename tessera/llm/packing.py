@@ -27,6 +27,8 @@ from tessera.llm.frames import documents, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space in a longer white space run, where text can't be cut without changing its tokens.
 UNSAFE = re.compile(r"\s (?=\s|\Z)")
+#: The vocabulary's one special token, which is a single id wherever a text holds its string.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Piece lengths above this are multiples of it, which keeps the linear program small.
 GRID = 16
 
@@ -36,7 +38,7 @@ class ByteTokenizer:
 
     def __init__(self, ranks: bytes, remember: int = 200_000):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
         self.seen: dict[str, bytes] = {}
         self.remember = remember
 
@@ -45,6 +47,8 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of the text.  No token crosses from a word into the space after it, so words are encoded one by one."""
+        if any(token in text for token in SPECIAL):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         if UNSAFE.search(text):
             return self._ids(text)
         first, *rest = text.split(" ")
@@ -146,8 +150,8 @@ def pack(docs: DataFrame, ranks_file: str | None = None, size: int = 1024) -> Da
     """Every piece of every document with its ``sequence_id`` and ``offset`` in that sequence.
 
     ``ranks_file`` holds the byte-level vocabulary as ranks (by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names); special
-    tokens' strings are ordinary text.  Each token lies in exactly one piece, pieces
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names); the string
+    ``<|endoftext|>`` is its one id, 50256.  Each token lies in exactly one piece, pieces
     fill a sequence from 0 without gaps, and sequences that stay short are to be padded.
 
     A null or empty text is its end token alone.  Repeated rows are packed each.  An

@@ -121,7 +121,6 @@ def test_repeated_bytes_go(docs, texts, length):
 
 def test_packing_round_trip(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in texts.items()}
     pieces = packing.pack(docs).toPandas()
     for p in pieces.itertuples():
@@ -131,6 +130,15 @@ def test_packing_round_trip(docs, texts):
         assert list(sequence["offset"]) == [0, *np.cumsum(sequence["length"])[:-1]] and sequence["length"].sum() <= 1024
 
 
+def test_special_token_is_one_id():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        ours = packing.ByteTokenizer(f.read())
+    for text in ("<|endoftext|>", "one\n <|endoftext|>  two", "a<|endoftext|><|endoftext|> b  ", "<|endoftext| >"):
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_items_are_found_with_edits(spark):
     item = "what is the largest number that these made up words can hold, and why is it so"
     rows = [(1, f"before {item} after"), (2, item.upper().replace(" ", " \n ")), (3, item.replace("largest", "larqest")),
