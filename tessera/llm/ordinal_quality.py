@@ -68,55 +68,54 @@ class OrdinalModel:
         return sigmoid(np.diff(sums[first])[:, None] - self.thresholds)
 
 
-def fit_ordinal(slots: np.ndarray, first: np.ndarray, grades: np.ndarray, n_grades: int,
-                steps: int = 150, rate: float = 0.05, penalty: float = 1e-3,
-                min_texts: int = 3) -> OrdinalModel:
+#: Feature slots of some texts, and the index of each text's first one (with the number of slots at the end).
+Part = tuple[np.ndarray, np.ndarray]
+
+
+def fit_ordinal(parts: list[Part], grades: np.ndarray, n_grades: int, steps: int = 150, rate: float = 0.05,
+                penalty: float = 1e-3, min_texts: int = 3) -> OrdinalModel:
     """Maximise the penalised cumulative-link likelihood by full-batch gradient steps.
 
-    Features in fewer than ``min_texts`` texts get no weight; the bound does not grow with
-    the number of texts, so words of rare languages count in any corpus.  Thresholds stay
-    ordered: the first is free and the gaps are exponentials.
+    ``parts`` hold all texts in the order of ``grades``; each step goes through them one by one, so
+    working memory follows the largest part.  Features in fewer than ``min_texts`` texts get no weight;
+    the bound does not grow with the number of texts, so words of rare languages count in any corpus.
+    Thresholds stay ordered: the first is free and the gaps are exponentials.
     """
-    common = np.bincount(slots, minlength=1 << SLOT_BITS) >= min_texts
-    used = np.flatnonzero(common)
+    size, n = 1 << SLOT_BITS, max(len(grades), 1)
+    times = np.zeros(size, np.int64)
+    for slots, _ in parts:
+        times += np.bincount(slots, minlength=size)
+    used = np.flatnonzero(times >= min_texts)
+    place = np.full(size, len(used), np.int32)  # rare features share a last place, whose weight stays 0
+    place[used] = np.arange(len(used), dtype=np.int32)
     size = len(used)
-    inside = common[slots]
-    owner = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(first))[inside]
-    slots = (np.cumsum(common, dtype=np.int32) - 1)[slots[inside]]
-    # Sums per text and per feature run over neighbours: entries by text, and their texts by feature.
-    filled, text_starts = np.unique(owner, return_index=True)
-    owner = owner[np.argsort(slots, kind="stable")]
-    slot_starts = np.searchsorted(np.sort(slots), np.arange(size, dtype=np.int32))
     theta = np.concatenate([np.zeros(size), [-1.0], np.zeros(n_grades - 2)])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    n = max(len(grades), 1)
     for step in range(1, steps + 1):
         gaps = np.exp(theta[size + 1:])
         cuts = theta[size] + np.concatenate([[0], np.cumsum(gaps)])
-        score = np.zeros(len(grades))
-        if size:
-            score[filled] = np.add.reduceat(theta[slots], text_starts)
-        up = np.concatenate([np.ones((len(grades), 1)), sigmoid(score[:, None] - cuts), np.zeros((len(grades), 1))], 1)
-        rows = np.arange(len(grades))
-        low, high = up[rows, grades], up[rows, grades + 1]  # P(grade >= own), P(grade > own)
-        chance = np.maximum(low - high, 1e-9)
-        d_low, d_high = low * (1 - low) / chance, high * (1 - high) / chance
-        d_score = -(d_low - d_high) / n
-        d_cut = np.zeros(n_grades + 1)
-        np.add.at(d_cut, grades, d_low / n)
-        np.add.at(d_cut, grades + 1, -d_high / n)
-        d_cut = d_cut[1:-1]
-        tails = np.cumsum(d_cut[::-1])[::-1]
-        pull = np.add.reduceat(d_score[owner], slot_starts) if size else np.zeros(0)
-        gradient = np.concatenate([pull + penalty * theta[:size],
-                                   tails[:1], tails[1:] * gaps])
+        weights = np.append(theta[:size], 0.0)[place]
+        pull, d_cut, done = np.zeros(len(place)), np.zeros(n_grades + 1), 0
+        for slots, first in parts:
+            own = grades[done:done + len(first) - 1]
+            done += len(own)
+            sums = np.concatenate([[0], np.cumsum(weights[slots])])
+            score = np.diff(sums[first])
+            up = np.concatenate([np.ones((len(own), 1)), sigmoid(score[:, None] - cuts), np.zeros((len(own), 1))], 1)
+            rows = np.arange(len(own))
+            low, high = up[rows, own], up[rows, own + 1]  # P(grade >= own), P(grade > own)
+            chance = np.maximum(low - high, 1e-9)
+            d_low, d_high = low * (1 - low) / chance, high * (1 - high) / chance
+            np.add.at(d_cut, own, d_low / n)
+            np.add.at(d_cut, own + 1, -d_high / n)
+            pull += np.bincount(slots, np.repeat((d_high - d_low) / n, np.diff(first)), len(place))
+        tails = np.cumsum(d_cut[-2:0:-1])[::-1]
+        gradient = np.concatenate([pull[used] + penalty * theta[:size], tails[:1], tails[1:] * gaps])
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient ** 2 - square)
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     gaps = np.exp(theta[size + 1:])
-    weights = np.zeros(1 << SLOT_BITS, np.float32)
-    weights[used] = theta[:size]
-    return OrdinalModel(weights, theta[size] + np.concatenate([[0], np.cumsum(gaps)]))
+    return OrdinalModel(np.append(theta[:size], 0.0).astype(np.float32)[place], theta[size] + np.concatenate([[0], np.cumsum(gaps)]))
 
 
 def train(docs: DataFrame, grades: DataFrame, n_grades: int, max_rows: int = 20_000) -> OrdinalModel:
@@ -124,7 +123,10 @@ def train(docs: DataFrame, grades: DataFrame, n_grades: int, max_rows: int = 20_
 
     ``grades`` holds ``doc_id`` and ``grade`` from 0, the worst, to ``n_grades - 1``.
     The bound keeps the training set small whatever the size of the corpus; only
-    feature slots of the chosen texts leave the executors.
+    feature slots of the chosen texts leave the executors, and stay in the form in which they arrive.
+
+    Null texts count as empty ones, documents without a grade in range are not used, and
+    repeated documents count repeatedly.  Without any, every document gets the same grades.
     """
     chosen = (grades.filter(F.col("grade").between(0, n_grades - 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
@@ -139,26 +141,32 @@ def train(docs: DataFrame, grades: DataFrame, n_grades: int, max_rows: int = 20_
             yield pa.record_batch([rows.column(1), lists.cast(pa.binary())], ["grade", "slots"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
-            .mapInArrow(featurise, "grade int, slots binary").toPandas())
-    slots = [np.frombuffer(x, np.int32) for x in rows["slots"]]
-    first = np.concatenate([[0], np.cumsum([len(x) for x in slots])]).astype(np.int64)
-    return fit_ordinal(np.concatenate(slots) if slots else np.zeros(0, np.int32), first,
-                       rows["grade"].to_numpy(np.int64), n_grades)
+            .mapInArrow(featurise, "grade int, slots binary").toArrow())
+    parts = []
+    for batch in rows.to_batches():
+        lists = batch.column(1)
+        _, offsets, data = lists.buffers()
+        first = np.frombuffer(offsets, np.int32, len(lists) + 1, lists.offset * 4).astype(np.int64) // 4 if len(lists) else np.zeros(1, np.int64)
+        slots = np.frombuffer(data or b"", np.int32, first[-1] - first[0], 4 * first[0])
+        parts.append((slots, first - first[0]))
+    return fit_ordinal(parts, rows.column(0).to_numpy().astype(np.int64), n_grades)
 
 
 def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``top_chance``, the probability of the top grade.
 
     A null text is scored as an empty one; existing columns of these names are replaced.
+    An empty table stays empty.
     """
     out = docs.drop("expected_grade", "top_chance").withColumns({"expected_grade": F.lit(0.0), "top_chance": F.lit(0.0)})
     names = out.columns
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, as a broadcast object's class would have to be installed on the executors.
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SubstringHasher(3, fold_case=True)
+        hasher, known = SubstringHasher(3, fold_case=True), OrdinalModel(*shared.value)
         for rows, data, bounds in text_blocks(batches):
-            above = shared.value.above(*token_slots(data, bounds, hasher))
+            above = known.above(*token_slots(data, bounds, hasher))
             new = {"expected_grade": pa.array(above.sum(1)), "top_chance": pa.array(above[:, -1])}
             yield pa.record_batch([new[n] if n in new else rows.column(n) for n in names], names)
 

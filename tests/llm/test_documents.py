@@ -183,7 +183,7 @@ def test_rare_stems_lower_the_grade():
     texts = [say(f"zorblimp{'abcdefghijkl'[i]}") if i < 12 else say() for i in range(3000)] + [say("zorblimpz"), say()]
     _, data, bounds = next(text_blocks([pa.record_batch([pa.array(texts)], ["text"])]))
     slots, first = ordinal_quality.token_slots(data, bounds, SubstringHasher(3, fold_case=True))
-    model = ordinal_quality.fit_ordinal(slots[:first[3000]], first[:3001], np.array([0] * 12 + [2] * 2988), 3)
+    model = ordinal_quality.fit_ordinal([(slots[:first[3000]], first[:3001])], np.array([0] * 12 + [2] * 2988), 3)
     marked, plain = model.above(slots, first)[3000:, -1]
     assert marked < plain - 0.2
 
