@@ -8,12 +8,12 @@ the raw records (counts by code, exactly as sent) or the typed ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.parsing import int_from_text
-from tessera.operators.aggregates import top_k
+from tessera.operators.aggregates import share, top_k
 from tessera.session import run_folder
 from tessera.sources import files
 from tessera.sources.tables import FLIGHTS_SCHEMA, read_table
@@ -63,9 +63,13 @@ def flights_compact_files(spark: SparkSession, root: str, n_files: int = 8) -> D
 
 
 def flights_in_date_order(spark: SparkSession, root: str) -> DataFrame:
-    """Store typed flights in files sorted by date over the whole table, and read them back."""
+    """Store typed flights in files sorted by date over the whole table, and read them back.
+
+    Flights of one date are ordered by a hash of the row, so a date with many of them can fill several files.
+    """
     path = run_folder(spark, "flights_by_date") + "/flights"
-    typed_flights(spark, root).orderBy("year", "month", "day").write.parquet(path)
+    flown = typed_flights(spark, root)
+    flown.orderBy("year", "month", "day", F.xxhash64(*flown.columns)).write.parquet(path)
     return files.read_parquet(spark, path, TYPED_FLIGHTS_SCHEMA)
 
 
@@ -174,3 +178,23 @@ def airport_traffic(spark: SparkSession, root: str) -> DataFrame:
     names = read_table(spark, root, "airports").select(F.col("faa").alias("airport"), "name")
     return both.join(names, "airport", "left").select(
         "airport", "name", "n_departures", "n_arrivals", (F.col("n_departures") + F.col("n_arrivals")).alias("n_total"))
+
+
+LATE_DEPARTURE_MINUTES = 15
+
+
+def delay_carryover(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier, how often planes leave late after a late and after a punctual arrival earlier that day.
+
+    A flight's previous one is the last that the same plane left on before it on that date.  Records sent
+    again count once; flights of unknown planes and those that never left are no part of the sequence.
+    """
+    flown = typed_flights(spark, root).filter("tailnum <> 'NA' and dep_time is not null").distinct()
+    day = ["tailnum", "year", "month", "day"]
+    rest = [c for c in flown.columns if c not in (*day, "dep_time")]
+    order = Window.partitionBy(*day).orderBy("dep_time", *rest)
+    legs = flown.withColumn("before", F.lag("arr_delay").over(order)).filter("before is not null and dep_delay is not null")
+    late = F.count_if(F.col("dep_delay") >= LATE_DEPARTURE_MINUTES)
+    return (legs.groupBy("carrier", (F.col("before") > 0).alias("previous_late"))
+            .agg(F.count(F.lit(1)).alias("n_flights"), late.alias("n_late"), F.avg("dep_delay").alias("avg_dep_delay"))
+            .select("carrier", "previous_late", "n_flights", "n_late", share(F.col("n_late"), F.col("n_flights")).alias("late_share"), "avg_dep_delay"))

@@ -113,3 +113,24 @@ SELECT t.carrier, t.dest, ci.carrier_index, di.dest_index,
          [CAST(t.plane_age AS DOUBLE)]) AS features,
        t.label
 FROM t JOIN ci ON t.carrier = ci.carrier JOIN di ON t.dest = di.dest"""
+
+DELAY_CARRYOVER = """
+WITH flown AS (
+  SELECT DISTINCT * REPLACE (
+    CASE WHEN regexp_full_match(dep_time, '-?[0-9]+') THEN TRY_CAST(dep_time AS INT) END AS dep_time,
+    CASE WHEN regexp_full_match(dep_delay, '-?[0-9]+') THEN TRY_CAST(dep_delay AS INT) END AS dep_delay,
+    CASE WHEN regexp_full_match(arr_time, '-?[0-9]+') THEN TRY_CAST(arr_time AS INT) END AS arr_time,
+    CASE WHEN regexp_full_match(arr_delay, '-?[0-9]+') THEN TRY_CAST(arr_delay AS INT) END AS arr_delay,
+    CASE WHEN regexp_full_match(air_time, '-?[0-9]+') THEN TRY_CAST(air_time AS INT) END AS air_time,
+    CASE WHEN regexp_full_match(hour, '-?[0-9]+') THEN TRY_CAST(hour AS INT) END AS hour,
+    CASE WHEN regexp_full_match(minute, '-?[0-9]+') THEN TRY_CAST(minute AS INT) END AS minute)
+  FROM flights),
+legs AS (
+  SELECT *, lag(arr_delay) OVER (
+    PARTITION BY tailnum, year, month, day
+    ORDER BY dep_time, dep_delay NULLS FIRST, arr_time NULLS FIRST, arr_delay NULLS FIRST, carrier, flight,
+             origin, dest, air_time NULLS FIRST, distance NULLS FIRST, hour NULLS FIRST, minute NULLS FIRST) AS before
+  FROM flown WHERE tailnum <> 'NA' AND dep_time IS NOT NULL)
+SELECT carrier, before > 0 AS previous_late, count(*) AS n_flights, count_if(dep_delay >= 15)::BIGINT AS n_late,
+       count_if(dep_delay >= 15) / count(*) AS late_share, avg(dep_delay) AS avg_dep_delay
+FROM legs WHERE before IS NOT NULL AND dep_delay IS NOT NULL GROUP BY ALL"""

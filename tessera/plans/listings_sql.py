@@ -85,3 +85,12 @@ LISTING_PRICE_TREND = """
 SELECT COUNT(*) AS n, regr_slope(SALESCLOSEPRICE, LIVINGAREA) AS slope,
        regr_intercept(SALESCLOSEPRICE, LIVINGAREA) AS intercept, regr_r2(SALESCLOSEPRICE, LIVINGAREA) AS r2
 FROM listings WHERE LIVINGAREA IS NOT NULL AND SALESCLOSEPRICE IS NOT NULL"""
+
+HOME_RESALE_PAIRS = """
+WITH sales AS (
+  SELECT DISTINCT STREETADDRESS, ROW_NO, SALESCLOSEPRICE AS price,
+         TRY_STRPTIME(regexp_extract(LISTDATE, '^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})([^0-9]|$)', 1), '%m/%d/%Y')::DATE AS date
+  FROM listings WHERE SALESCLOSEPRICE > 0)
+SELECT a.STREETADDRESS, a.ROW_NO AS first_row_no, b.ROW_NO AS second_row_no, a.date AS first_date, b.date AS second_date,
+       a.price AS first_price, b.price AS second_price, (b.date - a.date)::INT AS days_between, b.price / a.price AS price_ratio
+FROM sales a JOIN sales b ON a.STREETADDRESS = b.STREETADDRESS AND a.date < b.date"""

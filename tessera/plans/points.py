@@ -87,8 +87,8 @@ def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None, re
 
 
 def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list[tuple[float, ...]]:
-    """Centres of the best seeded k-means fit on ``pts``."""
-    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER))
+    """Centres of one seeded k-means fit on ``pts``."""
+    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER, restarts=1))
 
 
 def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tessera.functions.parsing import finite_double_from_text, long_from_text, trimmed_fields
 from tessera.operators.aggregates import latest_per_key, sorted_value_lists, top_k
 from tessera.operators.metrics import mean_squared_error
-from tessera.operators.recommend import dense_ids, fit_als
+from tessera.operators.recommend import dense_ids, fit_als, top_unrated
 from tessera.operators.sampling import random_split
 from tessera.session import cached, run_folder, spread
 from tessera.sources.tables import read_table
@@ -166,3 +166,22 @@ def recommender_eval(spark: SparkSession, root: str, seed: int = 7, rank: int =
     schema = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
                            T.StructField("n_scored", T.LongType()), T.StructField("mse", T.DoubleType())])
     return spark.createDataFrame([(n_train, n_test, int(res["n_scored"]), res["mse"])], schema)
+
+
+def recommend_items_to_users(spark: SparkSession, root: str, k: int = 10, rank: int = 10, iterations: int = 10,
+                             reg: float = 0.01, seed: int = 7) -> DataFrame:
+    """For every user the ``k`` items with the highest predicted ratings that the user has not rated.
+
+    The factorisation is fitted on all valid ratings, repeats included.
+    """
+    r = valid_ratings(spark, root).select(F.col("user").alias("user_id"), F.col("item").alias("item_id"), "rating")
+    r = spread(dense_ids(dense_ids(r, "user_id", "user"), "item_id", "item"))
+    with cached(r):
+        model = fit_als(r, "user", "item", "rating", rank=rank, max_iter=iterations, reg=reg, seed=seed)
+        factors = {side: r.select(side, f"{side}_id").distinct().join(found.withColumnRenamed("id", side), side)
+                   .select(F.col(f"{side}_id").alias(side), "features")
+                   for side, found in (("user", model.userFactors), ("item", model.itemFactors))}
+        rated = r.select(F.col("user_id").alias("user"), F.col("item_id").alias("item"))
+        out = run_folder(spark, "recommendations")
+        top_unrated(factors["user"], factors["item"], rated, k).write.parquet(out)
+    return spark.read.parquet(out)

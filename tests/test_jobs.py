@@ -155,6 +155,23 @@ def test_traffic_revisions_and_date_order(spark, odd):
     assert rows_equal_multiset(flights.flights_in_date_order(spark, odd), flights.typed_flights(spark, odd))
 
 
+def test_files_follow_dates_and_one_date_may_fill_several(spark, tmp_path):
+    # Made-up flights: most leave on one date.
+    flight = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "flights.parquet")).limit(1)
+    many = flight.drop("day", "flight").crossJoin(spark.range(20_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 28 + 1).otherwise(15).cast("int").alias("day"), F.col("id").cast("int").alias("flight")))
+    many.select(*flight.columns).repartition(6).write.parquet(f"{tmp_path}/flights.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = flights.flights_in_date_order(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [pq.read_table(f.removeprefix("file://"), columns=["year", "month", "day"]).to_pydict() for f in sorted(stored.inputFiles())]
+    dates = [list(zip(p["year"], p["month"], p["day"])) for p in parts]
+    assert sum(dates, []) == sorted(sum(dates, [])) and sum(map(len, dates)) == 20_000
+    assert sum(any(d[2] == 15 for d in part) for part in dates) > 2
+
+
 def test_shortest_flight_from_an_origin_in_the_data(spark, odd):
     from tessera.plans import flights
     raw = spark.read.parquet(f"{odd}/flights.parquet")

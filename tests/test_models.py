@@ -65,7 +65,8 @@ def test_kmeans_jobs(spark, sf001):
         assert abs(m1 - c.col1) <= 1e-3 * abs(c.col1) and abs(m2 - c.col2) <= 1e-3 * abs(c.col2)
     assert len({(c.col1, c.col2) for c in centres}) == 15
     total = assign.agg(F.sum("distance_sq")).first()[0]
-    assert abs(total - sweep[15]) <= 1e-9 * sweep[15]
+    own = points.wssse(points.parsed_points(spark, sf001).valid, [(c.col1, c.col2) for c in centres])
+    assert abs(total - own) <= 1e-9 * own
 
 
 def test_delay_tree_cv(spark, sf001):

@@ -23,6 +23,7 @@ CASES = [
     (flights.flights_parquet_folder, flights_sql.FLIGHTS_PARQUET_FOLDER),
     (flights.flights_gzip_csv_read, flights_sql.FLIGHTS_GZIP_CSV_READ),
     (flights.flights_compact_files, flights_sql.FLIGHTS_COMPACT_FILES),
+    (flights.delay_carryover, flights_sql.DELAY_CARRYOVER),
     (late_arrival.late_arrival_table, flights_sql.LATE_ARRIVAL_TABLE),
     (late_arrival.late_arrival_summary, flights_sql.LATE_ARRIVAL_SUMMARY),
     (late_arrival.late_arrival_shape_report, flights_sql.LATE_ARRIVAL_SHAPE),
@@ -58,6 +59,7 @@ CASES = [
     (listings.listing_schema_profile, listings_sql.LISTING_SCHEMA_PROFILE),
     (listings.listing_log_histogram, listings_sql.LISTING_LOG_HISTOGRAM),
     (listings.listing_price_trend, listings_sql.LISTING_PRICE_TREND),
+    (listings.home_resale_pairs, listings_sql.HOME_RESALE_PAIRS),
 ]
 
 
