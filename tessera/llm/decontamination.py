@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.frames import documents
 
+FOUND = "doc_id long, item_id long, edits long, end long"
+
 
 def normalised(text: str) -> str:
     """Lower case, with white space runs as one space."""
@@ -85,6 +87,8 @@ class ItemFinder:
                 starts[at].add(end + 1 - length - offset)
         for at, found in starts.items():
             item, pattern, edits = self.items[at]
+            if not edits:
+                found = {s for s in found if not (s and text[s - 1].isalnum() or text[s + len(pattern):s + len(pattern) + 1].isalnum())}
             if at not in self.masks:
                 self.masks[at] = {c: sum(1 << i for i, x in enumerate(pattern) if x == c) for c in set(pattern)}
             best, low, high = (edits + 1, 0), None, None
@@ -104,12 +108,13 @@ def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, bloc
 
     Case and white space are ignored; ``edits`` is the smallest number of inserted,
     deleted and replaced characters, at most ``edit_share`` of the item's length, and
-    ``end`` is where that match ends in the normalised text.  Items are taken in blocks
+    ``end`` is where that match ends in the normalised text.  Items too short for a single
+    edit count only where no letter or digit adjoins them.  Items are taken in blocks
     of about ``block_chars`` characters, each searched in all documents, so memory does
     not depend on the number of items.
 
-    Null and empty texts and items match nothing.  Repeated documents and repeated
-    items each give their own rows.
+    Null and empty texts and items match nothing; without any item there are no rows.
+    Repeated documents and repeated items each give their own rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast
 
@@ -125,7 +130,7 @@ def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, bloc
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits", "end"])
 
         return (docs.select(F.col("doc_id").cast("long"), "text")
-                .mapInArrow(scan, "doc_id long, item_id long, edits long, end long"))
+                .mapInArrow(scan, FOUND))
 
     blocks, block, size = [], [], 0
     for item, text in items.select(F.col("item_id").cast("long"), "text").toLocalIterator():
@@ -136,9 +141,9 @@ def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, bloc
         if size > block_chars:
             blocks.append(search(block))
             block, size = [], 0
-    if block or not blocks:
+    if block:
         blocks.append(search(block))
-    return reduce(DataFrame.unionAll, blocks)
+    return reduce(DataFrame.unionAll, blocks, docs.sparkSession.createDataFrame([], FOUND))
 
 
 def benchmark_leaks(spark, root: str) -> DataFrame:

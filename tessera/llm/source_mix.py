@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.frames import documents, fresh, stored
 
 #: Ranks are counted in this many steps per source; only the step that the limit falls in is sorted.
-STEPS = 1 << 16
+STEPS = 1 << 12
 
 
 def with_scale(df: DataFrame, within: list[str], amount: str, pull: str, total: str, most: float) -> DataFrame:

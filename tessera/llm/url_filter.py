@@ -1,6 +1,8 @@
 """URL filter: rules for known sites, and for the rest two character language models.
 
-One model learns the URLs that rules accept, the other those they reject.  Both predict
+One model learns the URLs that rules accept, the other those they reject.  Domain labels and
+path beginnings that any rule names are left out of all URLs, as they would only teach the
+rules again.  Both predict
 each character from up to two before it, backing off smoothly from seen to shorter
 contexts.  A URL's mean log-likelihood ratio per character is held against a limit
 calibrated on accepted URLs that the models have not seen.
@@ -38,6 +40,16 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def unnamed_parts(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
+    """Host and path without domain labels and path beginnings that occur in rules."""
+    sites, starts = zip(*(rule.split("/", 1) for rule in rules)) if rules else ((), ())
+    labels = [F.lit(label) for label in sorted({label for site in sites for label in site.split(".")})]
+    host = F.array_join(F.array_except(F.split(host, r"\."), F.array(*labels)), ".") if labels else host
+    for start in sorted({start for start in starts if start}, key=len):
+        path = F.when(F.startswith(path, F.lit(f"/{start}")), F.substring(path, F.lit(len(start) + 1), F.length(path))).otherwise(path)
+    return host, path
+
+
 def trigrams(host: Column, path: Column) -> Column:
     """Codes of each character of host and path with the two before it."""
     text = F.concat(host, path)
@@ -72,8 +84,9 @@ def likelihood_ratios(grams: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, false_blocks: float = 0.01) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block).
 
-    Where no rule fits, a URL is blocked if its score is above 0 and exceeds the one that the share
+    The score is how far a URL's log-likelihood ratio exceeds both 0 and the one that the share
     ``false_blocks`` of held-out accepted URLs exceed; a fifth of the ruled URLs is held out.
+    Where no rule fits, a URL with a score above 0 is blocked.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed.
     Without accepted URLs to calibrate on, the limit is 0, where both models agree.
@@ -88,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, false_blocks: fl
         verdict = F.when(F.col("rule") == rule, F.lit(outcome)).otherwise(verdict)
     known = ruled.filter("rule is not null").select("host", "path", (verdict == "block").alias("rejected"),
                                                     (F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0).alias("held_out"))
-    codes = trigrams(F.col("host"), F.col("path"))
+    codes = trigrams(*unnamed_parts(F.col("host"), F.col("path"), rules))
     ratios = likelihood_ratios(known.filter("not held_out").select(F.explode(codes).alias("code"), "rejected"))
     table = fresh(ruled, "table")
 
@@ -99,7 +112,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, false_blocks: fl
 
     limit = (scored(known.filter("held_out and not rejected"))
              .agg(F.greatest(F.percentile_approx("score", 1 - false_blocks, 10_000), F.lit(0.0))))
-    return (scored(ruled).withColumn("verdict", F.coalesce(verdict, F.when(F.col("score") > limit.scalar(), "block").otherwise("allow"))))
+    return (scored(ruled).withColumn("score", F.col("score") - limit.scalar())
+            .withColumn("verdict", F.coalesce(verdict, F.when(F.col("score") > 0, "block").otherwise("allow"))))
 
 
 def url_verdicts(spark, root: str) -> DataFrame:

@@ -148,6 +148,51 @@ def test_items_are_found_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in got.collect()) == [(1, 9, 0), (1, 9, 0), (2, 9, 0), (3, 9, 1)]
 
 
+def test_found_items_equal_brute_force(spark):
+    rng = random.Random(9)
+    say = lambda n: " ".join("".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(n))
+    items = {i: say(n) for i, n in enumerate([1, 2, 12, 15, 20, 20])}
+    texts = {}
+    for i in range(60):
+        words = list(say(30) + " " + items[i % 6] + " " + say(30))
+        for _ in range(i % 4):
+            words[rng.randrange(len(words))] = rng.choice("abc x")
+        texts[i] = "".join(words)
+    want = set()
+    for i, text in texts.items():
+        text = decontamination.normalised(text)
+        for j, item in items.items():
+            row = [(0, 0)] * (len(text) + 1)
+            for n, a in enumerate(item, 1):
+                new = [(n, 0)]
+                for k, b in enumerate(text, 1):
+                    new.append((min(row[k - 1][0] + (a != b), row[k][0] + 1, new[-1][0] + 1), k))
+                row = new
+            best = min(row)[0]
+            edits = int(0.06 * len(item))
+            if best <= edits and (edits or re.search(rf"(?<![a-z]){re.escape(item)}(?![a-z])", text)):
+                want.add((i, j, best))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = decontamination.find_items(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"), block_chars=50).collect()
+    assert want and {(r.doc_id, r.item_id, r.edits) for r in got} == want
+
+
+def test_no_items_or_documents_give_no_rows(spark, docs):
+    items = spark.createDataFrame([(1, "some item that is long enough"), (2, None)], "item_id long, text string")
+    assert decontamination.find_items(docs, items.limit(0)).count() == decontamination.find_items(docs, items.filter("text is null")).count() == 0
+    assert decontamination.find_items(docs.limit(0), items).count() == 0
+
+
+def test_quality_of_odd_tables(spark, docs):
+    grades = spark.createDataFrame([(i, i % 3) for i in range(60)] + [(3, 1), (4, None), (None, 2), (5, 9)], "doc_id long, grade int")
+    model = ordinal_quality.train(docs, grades, 3)
+    scored = ordinal_quality.score(docs.withColumn("top_chance", F.lit("old")), model)
+    assert scored.count() == docs.count() and scored.filter("top_chance is null or isnan(top_chance)").isEmpty()
+    assert ordinal_quality.score(docs.limit(0), model).count() == 0
+    untaught = ordinal_quality.train(docs, grades.limit(0), 3)
+    assert ordinal_quality.score(docs, untaught).select("top_chance").distinct().count() == 1
+
+
 def test_best_match_equals_dynamic_programming():
     rng = random.Random(1)
     for _ in range(200):
