@@ -29,6 +29,8 @@ SHINGLE_HUBS = 4
 #: Counters that tell rare shingles from common ones; a power of two.
 COUNTERS = 1 << 20
 
+END = pa.struct({"level": pa.int32(), "shingle": pa.int64()})
+
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher) -> list[np.ndarray]:
     """Each text's distinct shingles by hash.  A text of fewer words is one shingle, one without words none."""
@@ -160,10 +162,12 @@ def rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFram
                 n = len(own)
                 reach = n - -(-n * percent // 100) + 1
                 own = own[np.lexsort((own, levels[own & (COUNTERS - 1)]))[:reach]]
+                end = {"level": int(levels[own[-1] & (COUNTERS - 1)]), "shingle": int(own[-1])}
                 yield pa.record_batch([pa.repeat(rep, reach), pa.repeat(component, reach), pa.repeat(pa.scalar(n, pa.int64()), reach),
-                                       pa.array(np.arange(1, reach + 1)), pa.array(own)], ["rep", "component", "n", "place", "shingle"])
+                                       pa.array(np.arange(1, reach + 1)), pa.array(own), pa.array([end] * reach, END)],
+                                      ["rep", "component", "n", "place", "shingle", "end"])
 
-    rows = stored(sets.mapInArrow(first, "rep long, component long, n long, place long, shingle long"), "first-shingles")
+    rows = stored(sets.mapInArrow(first, "rep long, component long, n long, place long, shingle long, end struct<level: int, shingle: long>"), "first-shingles")
     shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     short = F.col("n") - F.ceil(F.col("n") * (2 * percent / (100 + percent)) - 1e-9) + 1
     return stored(rows.join(shared.select("shingle"), "shingle").withColumn("short", F.col("place") <= short), "rare-shingles")
@@ -179,14 +183,18 @@ def hub_pairs(rare: DataFrame) -> DataFrame:
 def rare_shingle_pairs(rare: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a < b`` of different components that share a rare shingle and can reach the similarity.
 
-    A pair is found at the first shingle both sets share, and only there.
+    A pair is found at the first shingle both sets share, and only there.  Where the looked-at part of
+    one set ends first in the common order, all that both share up to there is known; the rest can add
+    no more than what that set has left.
     """
+    left = f"ceil({percent} * if(x.end < y.end, x.n, y.n) / 100 - 1e-9) - 1"
     own = rare.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("own"))
     rare = rare.join(own.select("rep", F.col("own.shingle").alias("own")), "rep")
     small, large = rare.filter("short").alias("x"), rare.alias("y")
     return ordered(small.join(large, F.expr(f"""x.shingle = y.shingle and x.component <> y.component and (x.n, x.rep) < (y.n, y.rep)
                                                 and get(array_intersect(x.own, y.own), 0) = x.shingle
                                                 and 100 * x.n >= {percent} * y.n
+                                                and {100 + percent} * (size(array_intersect(x.own, y.own)) + {left}) >= {percent} * (x.n + y.n)
                                                 and {100 + percent} * (x.n - x.place + 1) >= {percent} * (x.n + y.n)
                                                 and {100 + percent} * (y.n - y.place + 1) >= {percent} * (x.n + y.n)""")).select("x.rep", "y.rep"))
 

@@ -68,6 +68,7 @@ class OrdinalModel:
         return sigmoid(np.diff(sums[first])[:, None] - self.thresholds)
 
 
+TEXTS_PER_PART = 2000
 #: Feature slots of some texts, and the index of each text's first one (with the number of slots at the end).
 Part = tuple[np.ndarray, np.ndarray]
 
@@ -77,7 +78,7 @@ def fit_ordinal(parts: list[Part], grades: np.ndarray, n_grades: int, steps: int
     """Maximise the penalised cumulative-link likelihood by full-batch gradient steps.
 
     ``parts`` hold all texts in the order of ``grades``; each step goes through them one by one, so
-    working memory follows the largest part.  Features in fewer than ``min_texts`` texts get no weight;
+    working memory follows the largest part.  The list is used up.  Features in fewer than ``min_texts`` texts get no weight;
     the bound does not grow with the number of texts, so words of rare languages count in any corpus.
     Thresholds stay ordered: the first is free and the gaps are exponentials.
     """
@@ -89,13 +90,15 @@ def fit_ordinal(parts: list[Part], grades: np.ndarray, n_grades: int, steps: int
     place = np.full(size, len(used), np.int32)  # rare features share a last place, whose weight stays 0
     place[used] = np.arange(len(used), dtype=np.int32)
     size = len(used)
+    for i, (slots, first) in enumerate(parts):
+        parts[i] = place[slots], first
     theta = np.concatenate([np.zeros(size), [-1.0], np.zeros(n_grades - 2)])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         gaps = np.exp(theta[size + 1:])
         cuts = theta[size] + np.concatenate([[0], np.cumsum(gaps)])
-        weights = np.append(theta[:size], 0.0)[place]
-        pull, d_cut, done = np.zeros(len(place)), np.zeros(n_grades + 1), 0
+        weights = np.append(theta[:size], 0.0)
+        pull, d_cut, done = np.zeros(size + 1), np.zeros(n_grades + 1), 0
         for slots, first in parts:
             own = grades[done:done + len(first) - 1]
             done += len(own)
@@ -108,9 +111,9 @@ def fit_ordinal(parts: list[Part], grades: np.ndarray, n_grades: int, steps: int
             d_low, d_high = low * (1 - low) / chance, high * (1 - high) / chance
             np.add.at(d_cut, own, d_low / n)
             np.add.at(d_cut, own + 1, -d_high / n)
-            pull += np.bincount(slots, np.repeat((d_high - d_low) / n, np.diff(first)), len(place))
+            pull += np.bincount(slots, np.repeat((d_high - d_low) / n, np.diff(first)), size + 1)
         tails = np.cumsum(d_cut[-2:0:-1])[::-1]
-        gradient = np.concatenate([pull[used] + penalty * theta[:size], tails[:1], tails[1:] * gaps])
+        gradient = np.concatenate([pull[:size] + penalty * theta[:size], tails[:1], tails[1:] * gaps])
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient ** 2 - square)
         theta -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -142,14 +145,15 @@ def train(docs: DataFrame, grades: DataFrame, n_grades: int, max_rows: int = 20_
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
             .mapInArrow(featurise, "grade int, slots binary").toArrow())
-    parts = []
-    for batch in rows.to_batches():
-        lists = batch.column(1)
-        _, offsets, data = lists.buffers()
-        first = np.frombuffer(offsets, np.int32, len(lists) + 1, lists.offset * 4).astype(np.int64) // 4 if len(lists) else np.zeros(1, np.int64)
-        slots = np.frombuffer(data or b"", np.int32, first[-1] - first[0], 4 * first[0])
-        parts.append((slots, first - first[0]))
-    return fit_ordinal(parts, rows.column(0).to_numpy().astype(np.int64), n_grades)
+    graded = rows.column(0).to_numpy().astype(np.int64)
+    parts: list[Part] = []
+    lists = [slots for batch in rows.to_batches() for slots in batch.column(1)]
+    del rows
+    while lists:
+        own = [np.frombuffer(slots.as_buffer(), np.int32) for slots in lists[-TEXTS_PER_PART:]]
+        del lists[-TEXTS_PER_PART:]
+        parts.append((np.concatenate(own), np.cumsum([0, *map(len, own)])))
+    return fit_ordinal(parts[::-1], graded, n_grades)
 
 
 def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
