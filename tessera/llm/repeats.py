@@ -41,6 +41,8 @@ Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 def lowest(ranks: np.ndarray, reach: int) -> np.ndarray:
     """Place of the lowest rank among each ``reach`` places in a row; of equal ranks, the first."""
+    if len(ranks) > int(PLACE):
+        raise ValueError(f"a text has more than {int(PLACE)} units")
     keyed = ranks & ~PLACE | np.arange(len(ranks), dtype=np.uint64)
     size = 1
     while 2 * size <= reach:
