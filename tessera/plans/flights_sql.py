@@ -134,3 +134,8 @@ legs AS (
 SELECT carrier, before > 0 AS previous_late, count(*) AS n_flights, count_if(dep_delay >= 15)::BIGINT AS n_late,
        count_if(dep_delay >= 15) / count(*) AS late_share, avg(dep_delay) AS avg_dep_delay
 FROM legs WHERE before IS NOT NULL AND dep_delay IS NOT NULL GROUP BY ALL"""
+
+DAILY_DEPARTURE_BOARD = f"""
+SELECT origin, year, month, day, COUNT(*) AS n_flights, COUNT(dep_time) AS n_departed,
+       COUNT(*) FILTER (WHERE dep_delay >= 15) AS n_late, AVG(dep_delay) AS avg_dep_delay
+FROM (SELECT DISTINCT * FROM ({TYPED_FLIGHTS}) AS t) AS f GROUP BY origin, year, month, day"""

@@ -18,6 +18,7 @@ from tessera.operators.aggregates import latest_per_key, sorted_value_lists, top
 from tessera.operators.metrics import mean_squared_error
 from tessera.operators.recommend import dense_ids, fit_als, top_unrated
 from tessera.operators.sampling import random_split
+from tessera.operators.similarity import similar_items as most_similar
 from tessera.session import cached, run_folder, spread
 from tessera.sources.tables import read_table
 
@@ -185,3 +186,10 @@ def recommend_items_to_users(spark: SparkSession, root: str, k: int = 10, rank:
         out = run_folder(spark, "recommendations")
         top_unrated(factors["user"], factors["item"], rated, k).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def similar_items(spark: SparkSession, root: str, k: int = 10, min_common: int = 5) -> DataFrame:
+    """For every item the ``k`` items most similar to it by how the same users currently rate both."""
+    current = run_folder(spark, "current_ratings")
+    latest_rating_per_pair(spark, root).select("user", "item", "rating").write.parquet(current)
+    return most_similar(spark.read.parquet(current), k, min_common)

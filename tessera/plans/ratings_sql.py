@@ -50,3 +50,15 @@ SELECT * FROM (
   FROM (SELECT item, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating FROM ({RATINGS_PARSE}) AS r
         GROUP BY item) AS i) AS ranked
 WHERE rank <= 10"""
+
+SIMILAR_ITEMS = f"""
+WITH centred AS (
+  SELECT user, item, rating - AVG(rating) OVER w AS c, MIN(rating) OVER w < MAX(rating) OVER w AS varied
+  FROM ({LATEST_RATING_PER_PAIR}) AS r WINDOW w AS (PARTITION BY item)),
+scaled AS (SELECT user, item, c / sqrt(SUM(c * c) OVER (PARTITION BY item)) AS c FROM centred WHERE varied),
+pairs AS (
+  SELECT a.item, b.item AS similar_item, round(SUM(a.c * b.c), 6) AS similarity, COUNT(*) AS n_common
+  FROM scaled AS a JOIN scaled AS b ON a.user = b.user AND a.item <> b.item GROUP BY a.item, b.item)
+SELECT item, CAST(row_number() OVER (PARTITION BY item ORDER BY similarity DESC, similar_item) AS INTEGER) AS rank,
+       similar_item, similarity, n_common
+FROM pairs WHERE similarity > 0 AND n_common >= 5 QUALIFY rank <= 10"""

@@ -1,7 +1 @@
-"""Streaming entry points.
-
-Every job in this library reads complete tables and is run as a batch job;
-none keeps state across micro-batches, so this package holds no operators.
-A job can still be fed incrementally by running it per batch through
-``DataStreamWriter.foreachBatch`` with the batch DataFrame as input.
-"""
+"""Operators over streams."""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.metrics import area_under_roc
 from tessera.operators.recommend import top_unrated
+from tessera.operators.sampling import with_donors
+from tessera.operators.similarity import similar_items
 from tessera.plans import departures, listings, ratings, sms, voters
 from tessera.sources.tables import read_table
 
@@ -119,3 +121,32 @@ def test_service_periods_equal_brute_force(spark, odd, sf001):
             want.add((person, title, name, len(dates), min(known, default=None), max(known, default=None)))
         got = voters.council_service_periods(spark, root).collect()
         assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_similar_items_do_not_depend_on_blocks(spark):
+    rng = np.random.default_rng(5)
+    big = 2**40
+    rated = {(big + u, big - i): float(rng.integers(1, 6)) for u in range(60) for i in range(30) if rng.random() < 0.4}
+    rated |= {(big + u, 7): 3.3 for u in range(60)}  # one opinion of all: no similarity
+    rated |= {(u, 8): r for (u, i), r in rated.items() if i == big}  # a twin
+    frame = spark.createDataFrame([(u, i, r) for (u, i), r in rated.items()], "user long, item long, rating double")
+    whole = {tuple(r) for r in similar_items(frame, 5, 3).collect()}
+    assert whole == {tuple(r) for r in similar_items(frame, 5, 3, items_per_block=7, users_per_block=9).collect()}
+    assert not any(7 in (r[0], r[2]) for r in whole)
+    assert any(r[:4] == (8, 1, big, 1.0) for r in whole) and all(0 < r[3] <= 1 for r in whole)
+    assert similar_items(frame.filter("false")).count() == 0
+
+
+def test_scrambled_columns_are_permuted(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 7 AS kind").repartition(4, "id").sortWithinPartitions("id")
+    got = with_donors(rows, ["id", "kind"], "donor", 1, rows_per_group=900).collect()
+    assert sorted(r.donor.id for r in got) == list(range(5000)) and all(r.donor.kind == r.donor.id % 7 for r in got)
+    assert sum(r.donor.id == r.id for r in got) < 10
+    assert abs(np.corrcoef([r.id for r in got], [r.donor.id for r in got])[0, 1]) < 0.05
+
+
+def test_departure_time_drives_delays(spark, sf001):
+    got = {r.feature: r for r in departures.delay_drivers(spark, sf001).collect()}
+    assert sorted(r.rank for r in got.values()) == list(range(1, 9)) and len({r.auc for r in got.values()}) == 1
+    assert got["depart"].auc >= 0.72 and got["depart"].rank == 1
+    assert all(abs(got[f].auc_drop) < 0.03 for f in ("dom", "dow"))

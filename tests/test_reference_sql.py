@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import (departures, departures_sql, flights, flights_sql, late_arrival, listings,
+from tessera.plans import (departure_board, departures, departures_sql, flights, flights_sql, late_arrival, listings,
                            listings_sql, mail, mail_sql, points, points_sql, ratings, ratings_sql, sms, sms_sql,
                            voters, voters_sql)
 from tests.conftest import assert_same_rows, duck
@@ -23,6 +23,7 @@ CASES = [
     (flights.flights_parquet_folder, flights_sql.FLIGHTS_PARQUET_FOLDER),
     (flights.flights_gzip_csv_read, flights_sql.FLIGHTS_GZIP_CSV_READ),
     (flights.flights_compact_files, flights_sql.FLIGHTS_COMPACT_FILES),
+    (departure_board.daily_departure_board, flights_sql.DAILY_DEPARTURE_BOARD),
     (flights.delay_carryover, flights_sql.DELAY_CARRYOVER),
     (late_arrival.late_arrival_table, flights_sql.LATE_ARRIVAL_TABLE),
     (late_arrival.late_arrival_summary, flights_sql.LATE_ARRIVAL_SUMMARY),
@@ -42,6 +43,7 @@ CASES = [
     (ratings.latest_rating_per_pair, ratings_sql.LATEST_RATING_PER_PAIR),
     (ratings.most_rated_items, ratings_sql.MOST_RATED_ITEMS),
     (ratings.item_rating_stats, ratings_sql.ITEM_RATING_STATS),
+    (ratings.similar_items, ratings_sql.SIMILAR_ITEMS),
     (mail.mail_load, mail_sql.MAIL_LOAD),
     (mail.mail_word_counts, mail_sql.MAIL_WORD_COUNTS),
     (mail.mail_top_words, mail_sql.MAIL_TOP_WORDS),
