@@ -99,13 +99,16 @@ def window_groups(docs: DataFrame, length: int, step: Round, split: Units,
 
 
 def repeated_windows(docs: DataFrame, length: int, rounds: list[Round], split: Units,
-                     rank: Callable[[np.ndarray], np.ndarray], earlier: bool, job: str) -> DataFrame:
+                     rank: Callable[[np.ndarray], np.ndarray], earlier: bool, job: str, among: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``, arrays ``firsts`` and ``counts`` of the runs of windows that occur elsewhere.
 
     With ``earlier``, only occurrences in documents with a smaller id count; else any
     other place does, also in the same document.  ``docs`` holds ``doc_id`` and ``text``.
+    ``among`` names the windows to compare, as rows ``doc_id, first, count``; by default, all are.
     """
-    found, texts, ranged = [], docs, False
+    found, texts, ranged = [], docs, among is not None
+    if ranged:
+        texts = docs.join(per_document(among), "doc_id")
     for at, step in enumerate(rounds):
         groups = window_groups(texts, length, step, split, rank, ranged)
         cores = groups.groupBy("core").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

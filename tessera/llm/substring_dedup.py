@@ -1,4 +1,8 @@
-"""Repeated byte strings: remove every stretch of text that occurs elsewhere in the corpus."""
+"""Repeated byte strings: remove every stretch of text that occurs elsewhere in the corpus.
+
+Merged Burrows-Wheeler transforms tell where phrases recur in the same order; the windows
+around those places are then compared in full.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.llm.frames import documents
 from tessera.llm.repeats import Round, covered, repeated_windows
 from tessera.llm.text_arrays import SubstringHasher
+from tessera.llm.transforms import repeated_passages
 
 #: Bytes whose hash ranks a place as anchor.
 GRAM = 8
@@ -44,7 +49,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     reach = min(128, length - GRAM)
     rounds = [Round(r) for r in (reach, 16) if r + GRAM <= length] + [Round(1)]
-    repeats = repeated_windows(texts, length, rounds, whole_bytes, gram_ranks, False, "byte-repeats")
+    # A row without an id takes a negative one from its text while places are compared.
+    named = texts.withColumn("doc_id", F.coalesce("doc_id", F.least(F.xxhash64("text"), F.bitwise_not(F.xxhash64("text")))))
+    repeats = repeated_windows(named, length, rounds, whole_bytes, gram_ranks, False, "byte-repeats", repeated_passages(named, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
