@@ -98,6 +98,12 @@ def window_groups(docs: DataFrame, length: int, step: Round, split: Units,
     return docs.mapInArrow(scan, ROW)
 
 
+def shared_cores(groups: DataFrame, earlier: bool, job: str) -> DataFrame:
+    """The cores that several groups have; with ``earlier``, groups of different documents."""
+    cores = groups.groupBy("core").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return stored(cores.filter("low < high" if earlier else "n > 1").select("core"), f"{job}-cores")
+
+
 def repeated_windows(docs: DataFrame, length: int, rounds: list[Round], split: Units,
                      rank: Callable[[np.ndarray], np.ndarray], earlier: bool, job: str, among: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``, arrays ``firsts`` and ``counts`` of the runs of windows that occur elsewhere.
@@ -111,9 +117,10 @@ def repeated_windows(docs: DataFrame, length: int, rounds: list[Round], split: U
         texts = docs.join(per_document(among), "doc_id")
     for at, step in enumerate(rounds):
         groups = window_groups(texts, length, step, split, rank, ranged)
-        cores = groups.groupBy("core").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        cores = stored(cores.filter("low < high" if earlier else "n > 1").select("core"), f"{job}-cores")
-        shared = stored(groups.join(cores, "core"), f"{job}-groups")
+        if at == 0 and ranged:  # most of the named windows recur, so all their groups are kept
+            shared = stored(groups, f"{job}-groups")
+        else:
+            shared = stored(groups.join(shared_cores(groups, earlier, job), "core"), f"{job}-groups")
         stretches = shared.groupBy("core", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("one"))
         kinds = stretches.groupBy("core").agg(F.count("*").alias("kinds"))
         known = stored(stretches.join(kinds, "core").filter("copies > 1 or kinds > 1"), f"{job}-stretches")

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.frames import stored
 from tessera.llm.repeats import lowest
-from tessera.llm.text_arrays import SubstringHasher, text_blocks
+from tessera.llm.text_arrays import SubstringHasher, mix, text_blocks
 
-#: Bytes whose hash decides about a cut.
+#: Bytes whose hash decides about a cut: those of one 64-bit number.
 GRAM = 8
 #: Whole phrases that every passage of the wanted length holds; also the rounds of merging.
 PHRASES = 3
@@ -32,24 +32,38 @@ TRANSFORM = "shard long, ids array<long>, text array<int>, start array<int>, siz
 TIES = "shard long, first int, count int, phrase long, rest long"
 
 
-def cuts(data: np.ndarray, bounds: np.ndarray, reach: int, hasher: SubstringHasher, prefixes: np.ndarray) -> np.ndarray:
+def cuts(data: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
     """Where phrases start: at each text's start, and at the best-ranked of any ``reach`` places in a row."""
-    places = np.arange(len(data))
-    ranks = hasher.spans(prefixes, places, np.minimum(places + GRAM, len(data)))
-    chosen = lowest(ranks, reach) if len(data) >= reach else places[:0]
-    return np.unique(np.concatenate([bounds[:-1][np.diff(bounds) > 0], chosen]))
+    start = np.zeros(len(data), bool)
+    start[bounds[:-1][np.diff(bounds) > 0]] = True
+    if len(data) >= reach:
+        padded = np.append(data, np.zeros(GRAM - 1, np.uint8))
+        grams = np.ndarray(len(data), "<u8", padded, strides=(1,))
+        start[lowest(mix(grams), reach)] = True
+    return np.flatnonzero(start)
 
 
 def suffix_ranks(codes: np.ndarray) -> np.ndarray:
-    """The rank of every suffix, by doubling the length that is compared."""
+    """The rank of every suffix, by doubling the length that is compared; only ties are compared again."""
     n, step = len(codes), 1
-    ranks = np.unique(codes, return_inverse=True)[1].astype(np.int64)
-    while ranks.max(initial=0) < n - 1:
-        keys = ranks * (n + 1)
-        keys[:-step] += ranks[step:] + 1
-        ranks = np.unique(keys, return_inverse=True)[1].astype(np.int64)
+    order = np.argsort(codes, kind="stable")
+    keys = codes[order]
+    new = np.ones(n, bool)
+    new[1:] = keys[1:] != keys[:-1]
+    ranks = np.empty(n, np.int64)
+    ranks[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    while True:
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(tied):
+            return ranks
+        places = order[tied]
+        # A tied suffix goes on for at least ``step`` phrases, as ends never tie.
+        keys = ranks[places] * n + ranks[places + step]
+        again = np.argsort(keys, kind="stable")
+        order[tied], keys = places[again], keys[again]
+        new[tied[1:]] = keys[1:] != keys[:-1]
+        ranks[order[tied]] = np.maximum.accumulate(np.where(new, np.arange(n), 0))[tied]
         step *= 2
-    return ranks
 
 
 def shard_transforms(docs: DataFrame, length: int) -> DataFrame:
@@ -62,7 +76,7 @@ def shard_transforms(docs: DataFrame, length: int) -> DataFrame:
         shard = TaskContext.get().partitionId() << 32
         for rows, data, bounds in text_blocks(batches, limit=SHARD_BYTES):
             prefixes = hasher.prefixes(data)
-            starts = cuts(data, bounds, reach, hasher, prefixes)
+            starts = cuts(data, bounds, reach)
             texts = np.searchsorted(bounds, starts, "right") - 1
             stops = np.append(starts[1:], len(data))
             names = hasher.spans(prefixes, starts, stops).view(np.int64)
@@ -147,8 +161,16 @@ def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
             for row in range(len(batch)):
                 text, start, size, ids = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("text", "start", "size", "ids"))
                 at = np.flatnonzero(tied_places(batch.column("ties")[row], len(text)) >= 0)
-                first = np.maximum(start[at].astype(np.int64) + size[at] - length, 0)
-                yield pa.record_batch([pa.array(ids[text[at]], pa.int64()), pa.array(first), pa.array(start[at] - first + 1)], ["doc_id", "first", "count"])
+                at = at[np.lexsort((start[at], text[at]))]
+                text, last = text[at], start[at].astype(np.int64)
+                first = np.maximum(last + size[at] - length, 0)
+                # Neighbouring phrases lie in many of the same windows: join what touches.
+                apart = np.ones(len(at), bool)
+                apart[1:] = (text[1:] != text[:-1]) | (first[1:] > last[:-1] + 1)
+                lead = np.flatnonzero(apart)
+                first = np.minimum.reduceat(first, lead) if len(lead) else first
+                count = last[np.append(lead[1:], len(at))[:len(lead)] - 1] - first + 1
+                yield pa.record_batch([pa.array(ids[text[lead]], pa.int64()), pa.array(first), pa.array(count)], ["doc_id", "first", "count"])
 
     places = shards.select("shard", "ids", "text", "start", "size").join(groups, "shard")
     return places.mapInArrow(windows, "doc_id long, first long, count long").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (decontamination, line_dedup, minhash, ordinal_quality, outlier_rules, packing, recompression,
-                         substring_dedup)
+                         substring_dedup, transforms)
 from tessera.llm.components import components
 from tessera.llm.text_arrays import SubstringHasher, text_blocks
 
@@ -260,3 +260,11 @@ def test_small_languages_are_judged_by_all_texts(spark):
                                  substring_dedup.remove_repeats, packing.pack, outlier_rules.reject_outliers])
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_suffix_ranks_match_plain_sorting():
+    rng = np.random.default_rng(1)
+    for _ in range(100):
+        texts = [rng.integers(0, 3, rng.integers(0, 30)) for _ in range(rng.integers(1, 9))]
+        codes = np.concatenate([np.append(t + len(texts), i) for i, t in enumerate(texts)])
+        assert np.argsort(transforms.suffix_ranks(codes)).tolist() == sorted(range(len(codes)), key=lambda i: codes[i:].tolist())
