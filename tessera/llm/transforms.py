@@ -26,7 +26,7 @@ from tessera.llm.text_arrays import SubstringHasher, mix, text_blocks
 #: Bytes whose hash decides about a cut: those of one 64-bit number.
 GRAM = 8
 #: Whole phrases that every passage of the wanted length holds; also the rounds of merging.
-PHRASES = 3
+PHRASES = 2
 SHARD_BYTES = 4_000_000
 TRANSFORM = "shard long, ids array<long>, text array<int>, start array<int>, size array<int>, before array<long>, previous array<int>"
 TIES = "shard long, first int, count int, phrase long, rest long"
