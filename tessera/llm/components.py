@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import stored
+from tessera.llm.frames import dealt, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("low")), "components")
-        links = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).unionAll(links.filter("u = v")).distinct()
+        links = both.filter("v > u").join(dealt(low), "u").select(F.col("v").alias("u"), F.col("low").alias("v")).unionAll(links.filter("u = v")).distinct()
         low = links.groupBy("u").agg(F.min("v").alias("low"))
-        links = stored(links.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = stored(links.join(dealt(low), "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
                        .unionAll(low.select("u", F.col("low").alias("v"))).distinct(), "components")
         before, state = state, links.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
         if state == before:

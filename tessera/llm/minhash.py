@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.frames import documents, stored
+from tessera.llm.frames import dealt, documents, stored
 from tessera.llm.text_arrays import SubstringHasher, mix, text_blocks, words
 
 SHINGLE = 5
@@ -108,8 +108,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return (pairs.join(dealt(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))), "a")
+            .join(dealt(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))), "b")
             .mapInArrow(compare, "a long, b long"))
 
 
@@ -151,7 +151,7 @@ def rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFram
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.record_batch([rows.column("rep"), rows.column("component"), lists], ["rep", "component", "shingles"])
 
-    texts = members.join(docs.withColumnRenamed("doc_id", "rep"), "rep").dropDuplicates(["rep"])
+    texts = members.join(dealt(docs.withColumnRenamed("doc_id", "rep")), "rep").dropDuplicates(["rep"])
     sets = stored(texts.mapInArrow(gather, "rep long, component long, shingles array<long>"), "shingle-sets")
     levels = holder_levels(sets)
 
@@ -170,14 +170,14 @@ def rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFram
     rows = stored(sets.mapInArrow(first, "rep long, component long, n long, place long, shingle long, end struct<level: int, shingle: long>"), "first-shingles")
     shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     short = F.col("n") - F.ceil(F.col("n") * (2 * percent / (100 + percent)) - 1e-9) + 1
-    return stored(rows.join(shared.select("shingle"), "shingle").withColumn("short", F.col("place") <= short), "rare-shingles")
+    return stored(rows.join(dealt(shared.select("shingle")), "shingle").withColumn("short", F.col("place") <= short), "rare-shingles")
 
 
 def hub_pairs(rare: DataFrame) -> DataFrame:
     """Each holder of a rare shingle with a few holders picked by hash."""
     picked = F.array(*[F.min_by("rep", F.xxhash64("rep", F.lit(k))) for k in range(SHINGLE_HUBS)])
     hubs = stored(rare.groupBy("shingle").agg(F.array_distinct(picked).alias("hubs")), "shingle-hubs")
-    return ordered(rare.join(hubs, "shingle").select("rep", F.explode("hubs").alias("hub")).filter("rep <> hub"))
+    return ordered(rare.join(dealt(hubs), "shingle").select("rep", F.explode("hubs").alias("hub")).filter("rep <> hub"))
 
 
 def rare_shingle_pairs(rare: DataFrame, percent: int) -> DataFrame:
@@ -189,9 +189,9 @@ def rare_shingle_pairs(rare: DataFrame, percent: int) -> DataFrame:
     """
     left = f"ceil({percent} * if(x.end < y.end, x.n, y.n) / 100 - 1e-9) - 1"
     own = rare.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("own"))
-    rare = rare.join(own.select("rep", F.col("own.shingle").alias("own")), "rep")
+    rare = rare.join(dealt(own.select("rep", F.col("own.shingle").alias("own"))), "rep")
     small, large = rare.filter("short").alias("x"), rare.alias("y")
-    return ordered(small.join(large, F.expr(f"""x.shingle = y.shingle and x.component <> y.component and (x.n, x.rep) < (y.n, y.rep)
+    return ordered(small.join(dealt(large), F.expr(f"""x.shingle = y.shingle and x.component <> y.component and (x.n, x.rep) < (y.n, y.rep)
                                                 and get(array_intersect(x.own, y.own), 0) = x.shingle
                                                 and 100 * x.n >= {percent} * y.n
                                                 and {100 + percent} * (size(array_intersect(x.own, y.own)) + {left}) >= {percent} * (x.n + y.n)
@@ -222,41 +222,41 @@ def near_duplicates(docs: DataFrame, percent: int = 75, slack: float = 0.2) -> D
     prints = ["n_shingles", "print_a", "print_b"]
     filled = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(filled.groupBy(*prints).agg(F.min("doc_id").alias("rep")), "set-classes")
-    reps = filled.join(classes.select("rep"), F.col("doc_id") == F.col("rep")).dropDuplicates(["rep"])
+    reps = filled.join(dealt(classes.select("rep")), F.col("doc_id") == F.col("rep")).dropDuplicates(["rep"])
     buckets = reps.select("rep", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "buckets")
-    bits = stored(reps.select("rep", "bits").join(buckets.select("rep").distinct(), "rep", "left_semi"), "low-bits")
+    buckets = stored(buckets.join(dealt(stored(shared, "shared-buckets")), "bucket"), "buckets")
+    bits = stored(reps.select("rep", "bits").join(dealt(buckets.select("rep").distinct()), "rep", "left_semi"), "low-bits")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        side = lambda c: bits.select(F.col("rep").alias(c), F.col("bits").alias(f"bits_{c}"))
+        side = lambda c: dealt(bits.select(F.col("rep").alias(c), F.col("bits").alias(f"bits_{c}")))
         likely = (pairs.join(side("a"), "a").join(side("b"), "b")
                   .filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - slack).select("a", "b"))
         return stored(confirm(likely, docs, percent), "links")
 
     hubs = stored(buckets.groupBy("bucket").agg(F.min("rep").alias("hub")), "hubs")
-    compared = stored(ordered(buckets.join(hubs, "bucket").filter("rep <> hub").select("rep", "hub")), "candidates")
+    compared = stored(ordered(buckets.join(dealt(hubs), "bucket").filter("rep <> hub").select("rep", "hub")), "candidates")
     links = confirmed(compared)
     found = stored(components(links), "components")
-    placed = (buckets.join(found.withColumnRenamed("node", "rep"), "rep", "left")
+    placed = (buckets.join(dealt(found.withColumnRenamed("node", "rep")), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
     unsettled = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("size > 2 and low < high").select("bucket", "size"))
-    rest = stored(placed.join(stored(unsettled, "unsettled-buckets"), "bucket"), "unsettled")
+    rest = stored(placed.join(dealt(stored(unsettled, "unsettled-buckets")), "bucket"), "unsettled")
     few, many = rest.filter(F.col("size") <= SMALL_BUCKET), rest.filter(F.col("size") > SMALL_BUCKET)
     rare = rare_shingles(many.select("rep", "component").distinct(), docs, percent)
-    tied = stored(hub_pairs(rare).join(compared, ["a", "b"], "left_anti"), "candidates")
+    tied = stored(hub_pairs(rare).join(dealt(compared), ["a", "b"], "left_anti"), "candidates")
     compared, links = compared.unionAll(tied), links.unionAll(confirmed(tied))
     found = stored(components(links), "components")
-    rare = stored(rare.drop("component").join(found.withColumnRenamed("node", "rep"), "rep", "left")
+    rare = stored(rare.drop("component").join(dealt(found.withColumnRenamed("node", "rep")), "rep", "left")
                   .withColumn("component", F.coalesce("component", "rep")), "rare-shingles")
-    pairs = ordered(few.alias("x").join(few.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
+    pairs = ordered(few.alias("x").join(dealt(few).alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
                     .select("x.rep", "y.rep")).unionAll(rare_shingle_pairs(rare, percent)).distinct()
-    links = links.unionAll(confirmed(stored(pairs.join(compared, ["a", "b"], "left_anti"), "candidates")))
+    links = links.unionAll(confirmed(stored(pairs.join(dealt(compared), ["a", "b"], "left_anti"), "candidates")))
     found = stored(components(links), "components")
-    roots = stored(classes.join(found, F.col("rep") == F.col("node"), "left")
+    roots = stored(classes.join(dealt(found), F.col("rep") == F.col("node"), "left")
                    .select(*prints, F.coalesce("component", "rep").alias("component_id")), "set-components")
-    return (signed.select("doc_id", *prints).join(roots, prints, "left")
+    return (signed.select("doc_id", *prints).join(dealt(roots), prints, "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

@@ -73,6 +73,20 @@ def test_line_dedup_keeps_one_copy(docs, texts):
         assert (got[i].text, got[i].n_lines, got[i].n_dropped, got[i].drops) == ("\n".join(kept), len(lines), len(lines) - len(kept), i)
 
 
+def test_near_duplicates_send_no_table_through_the_driver(docs, monkeypatch):
+    plans = []
+
+    def noting(df, job, store=minhash.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, job)
+
+    for module in ("tessera.llm.minhash", "tessera.llm.components"):
+        monkeypatch.setattr(f"{module}.stored", noting)
+    noting(minhash.near_duplicates(docs), "near-duplicates")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts.items():
