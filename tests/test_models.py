@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tessera.operators.models import cross_validate, with_folds
 from tessera.plans import departures, late_arrival, mail, points, ratings
+from tessera.session import spread
 from tessera.sources.tables import read_table
 
 
@@ -121,3 +125,26 @@ def test_one_category_has_no_slots(spark):
     train, later = late_arrival.encode(t, t.withColumn("carrier", F.lit("ZZ")))
     assert [list(r.features) for r in train.collect()] == [[r[2], r[3], float(r[1] == "SEA"), r[4]] for r in rows]
     assert later.count() == 7 and late_arrival.logistic().fit(train).coefficients.size == 4
+
+
+def test_small_input_is_not_cut_into_many_parts(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert spread(spark.range(1000)).rdd.getNumPartitions() == 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_fits_read_small_parts_together(spark, monkeypatch):
+    parts, fit = [], LogisticRegression.fit
+
+    def noting(self, rows, params=None):
+        parts.append(rows.rdd.getNumPartitions())
+        return fit(self, rows, params)
+
+    monkeypatch.setattr(LogisticRegression, "fit", noting)
+    rows = spark.range(200).selectExpr("double(id) as x", "int(id % 3 = 0) as label").repartition(6)
+    train = with_folds(VectorAssembler(inputCols=["x"], outputCol="features").transform(rows), 2, 1)
+    cross_validate(LogisticRegression(maxIter=2), train, [], 2)
+    assert parts == [1, 1, 1]
