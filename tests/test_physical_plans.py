@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+from tessera.llm.frames import stored
 from tessera.plans import flights, late_arrival, listings, mail, ratings, voters
 
 
@@ -48,3 +51,17 @@ def test_sigma_bounds_are_a_subquery_not_a_join(spark, sf001):
     p = plan(listings.clean_listings(spark, sf001))
     assert "Subquery" in p
     assert "Join" not in p and "CartesianProduct" not in p
+
+
+def test_stored_rows_leave_no_shuffled_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    written = stored(spark.range(1000).repartition(4, "id"), "test-rows")
+    late = time.monotonic() + 20  # files are deleted in the background
+    while shuffled() - before and time.monotonic() < late:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert written.count() == 1000
