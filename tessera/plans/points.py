@@ -76,19 +76,19 @@ def wssse(points: DataFrame, centres) -> float:
     return float(_assign(points, centres).agg(F.sum("distance_sq")).first()[0])
 
 
-def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None, restarts: int = 10, parallelism: int = 4) -> DataFrame:
+def kmeans_sweep(spark: SparkSession, root: str, ks: list[int] | None = None, restarts: int = 10) -> DataFrame:
     """Within-cluster sum of squared errors of the best of ``restarts`` k-means fits for each k."""
     pts = spread(parsed_points(spark, root).valid)
     with cached(pts):
-        models = fit_kmeans_each(pts, ["col1", "col2"], ks or SWEEP, SEED, MAX_ITER, restarts, parallelism)
-        rows = [(k, wssse(pts, centres_of(m))) for k, m in sorted(models.items())]
+        fits = fit_kmeans_each(pts, ["col1", "col2"], ks or SWEEP, SEED, MAX_ITER, restarts)
+        rows = [(k, wssse(pts, centres)) for k, centres in sorted(fits.items())]
     schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("wssse", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
 
 def fitted_centres(spark: SparkSession, pts: DataFrame, k: int = BEST_K) -> list[tuple[float, ...]]:
     """Centres of one seeded k-means fit on ``pts``."""
-    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER, restarts=1))
+    return centres_of(fit_kmeans(pts, ["col1", "col2"], k, SEED, MAX_ITER))
 
 
 def kmeans_centers(spark: SparkSession, root: str, k: int = BEST_K) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tessera.operators.clustering import fit_kmeans_each
 from tessera.operators.models import cross_validate, with_folds
 from tessera.plans import departures, late_arrival, mail, points, ratings
 from tessera.session import spread
@@ -119,6 +121,17 @@ def test_other_delay_models_meet_their_bars(spark, sf001, job, least):
     assert r.test_auc >= least
 
 
+def test_clustering_starts_share_their_passes(spark, monkeypatch):
+    searches, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, *args: searches.append(self) or fit(self, *args))
+    middles = [(0, 0), (1000, 0), (0, 1000), (5000, 5000)]
+    rows = [(x + i % 7 - 3, y + i % 5 - 2) for x, y in middles for i in range(35)]
+    table = spark.createDataFrame(rows, "x long, y long")
+    fits = fit_kmeans_each(table, ["x", "y"], [1, 4], seed=1, restarts=5)
+    assert len(searches) == 1
+    assert fits == {1: [(1500.0, 1500.0)], 4: sorted((float(x), float(y)) for x, y in middles)}
+
+
 def test_one_category_has_no_slots(spark):
     rows = [("AA", "SEA", 1, 10 * i, i, i % 2) for i in range(6)] + [("AA", "PDX", 2, 5, 3, 1)]
     t = spark.createDataFrame(rows, "carrier string, dest string, month int, air_time int, plane_age int, label int")
