@@ -133,6 +133,17 @@ def test_repeated_bytes_go(docs, texts, length):
         assert (sha(bytes(got[i].kept)), got[i].n_removed, got[i].n_spans) == (sha(bytes(x for x, g in zip(b, gone) if not g)), int(gone.sum()), spans)
 
 
+def test_byte_repeat_digest_shows_the_text_left(spark, tmp_path):
+    # Made-up texts: é and è begin with the same byte, so the string they share, from the space before it on, ends within a character.
+    shared = "".join(random.Random(2).choices("abcdefgh ", k=450))
+    rows = [(1, f"one {shared}é end"), (2, f"two {shared}è end"), (3, "alone"), (4, None)]
+    spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in substring_dedup.byte_repeat_digest(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: "one\ufffd end", 2: "two\ufffd end", 3: "alone", 4: ""}
+    assert (got[1].n_removed, got[1].kept_sha256) == (452, sha(b"one\xa9 end"))
+
+
 def test_packing_round_trip(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in texts.items()}
