@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (decontamination, line_dedup, minhash, ordinal_quality, outlier_rules, packing, recompression,
-                         substring_dedup, transforms)
+                         repeats, substring_dedup, transforms)
 from tessera.llm.components import components
 from tessera.llm.text_arrays import SubstringHasher, text_blocks
 
@@ -133,6 +135,23 @@ def test_repeated_bytes_go(docs, texts, length):
         assert (sha(bytes(got[i].kept)), got[i].n_removed, got[i].n_spans) == (sha(bytes(x for x, g in zip(b, gone) if not g)), int(gone.sum()), spans)
 
 
+@pytest.mark.parametrize("step", [lambda docs: transforms.shard_transforms(docs, 400),
+                                  lambda docs: repeats.window_groups(docs, 400, repeats.Round(128), substring_dedup.whole_bytes, substring_dedup.gram_ranks, False)])
+def test_byte_repeat_tasks_need_little_memory(monkeypatch, step):
+    # Made-up texts of 8 MB in all, given to what a task runs.
+    text = "".join(random.Random(4).choices("abcdefgh ", k=8_000_000))
+    rows = pa.record_batch([pa.array(range(4000)), pa.array([text[i:i + 2000] for i in range(0, len(text), 2000)])], ["doc_id", "text"])
+    monkeypatch.setattr(transforms, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    task = step(SimpleNamespace(mapInArrow=lambda function, schema: function))
+    tracemalloc.start()
+    try:
+        for _ in task(iter([rows])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 80_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_byte_repeat_digest_shows_the_text_left(spark, tmp_path):
     # Made-up texts: é and è begin with the same byte, so the string they share, from the space before it on, ends within a character.
     shared = "".join(random.Random(2).choices("abcdefgh ", k=450))
